@@ -21,7 +21,8 @@ def _field_pattern(sep: str) -> str:
     separator.  The lookbehind keeps empty fields (``a,,b``) as matches.
     """
     d = re.escape(sep)
-    return f'(?<=^|{d})("(?:[^"]|"")*"(?={d}|$)|[^{d}]*)'
+    # Unrolled and possessive, so long quoted fields do not recurse per character.
+    return f'(?<=^|{d})("[^"]*+(?:""[^"]*+)*+"(?={d}|$)|[^{d}]*+)'
 
 
 def unquote_field(field: Column) -> Column:
