@@ -101,7 +101,8 @@ def respondent_cells(parsed: DataFrame) -> DataFrame:
     beyond the header are dropped and missing trailing cells are null.
     """
     pairs = F.arrays_zip(F.col("names").alias("variable"), F.col("fields").alias("value"))
-    return (parsed.select("cycle", "file_name", "line_no", "country", F.inline(pairs))
+    # ``inline_outer`` keeps Spark from inferring a size filter that would re-run the split.
+    return (parsed.select("cycle", "file_name", "line_no", "country", F.inline_outer(pairs))
             .filter(F.col("variable").isNotNull() & F.col("value").isNotNull()))
 
 
