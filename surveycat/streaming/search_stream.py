@@ -33,9 +33,14 @@ def start_search_stream(spark: SparkSession, log_source: str, catalog: DataFrame
                 .dropDuplicatesWithinWatermark(["request_id"]))
 
     def answer(batch: DataFrame, batch_id: int) -> None:
-        pages, quarantined = result_pages(batch, catalog)
-        pages.write.mode("overwrite").parquet(batch_path(f"{out_dir}/pages", batch_id))
-        quarantined.write.mode("overwrite").parquet(batch_path(f"{out_dir}/quarantine", batch_id))
+        # The batch feeds several writes and size checks; keep it instead of re-reading the source.
+        batch = batch.persist()
+        try:
+            pages, quarantined = result_pages(batch, catalog)
+            pages.write.mode("overwrite").parquet(batch_path(f"{out_dir}/pages", batch_id))
+            quarantined.write.mode("overwrite").parquet(batch_path(f"{out_dir}/quarantine", batch_id))
+        finally:
+            batch.unpersist()
 
     return (requests.writeStream.foreachBatch(answer)
             .option("checkpointLocation", checkpoint_dir).start())
