@@ -27,7 +27,7 @@ def _field_pattern(sep: str) -> str:
 
 def unquote_field(field: Column) -> Column:
     """Remove RFC 4180 quoting from one field: outer quotes, doubled inner quotes."""
-    quoted = field.rlike('^"[\\s\\S]*"$') & (F.length(field) >= 2)
+    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
     inner = F.substring(field, 2, F.greatest(F.length(field) - 2, F.lit(0)))
     return F.when(quoted, F.regexp_replace(inner, '""', '"')).otherwise(field)
 

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from surveycat.functions.text import field_to_value, split_delimited_by
+from surveycat.functions.text import _field_pattern, field_to_value, split_delimited_by, unquote_field
 from surveycat.sources.sizing import bounded_broadcast
 
 
@@ -68,14 +68,34 @@ def file_headers(selected: DataFrame, cycles=DEFAULT_CYCLES) -> DataFrame:
     return raw.select("cycle", "file_name", names.alias("names"), F.col("raw_names"))
 
 
+def raw_fields(line: Column, sep: Column, cycles=DEFAULT_CYCLES) -> Column:
+    """Split a line into raw fields (quotes kept) without per-field lambdas.
+
+    Lines without a quote character take Spark's plain ``split``; only quoted
+    lines need the RFC 4180 field regex.
+    """
+    out = F.lit(None).cast("array<string>")
+    for spec in reversed(cycles):
+        plain = F.split(line, "\\" + spec.sep if spec.sep in ".|^$*+?()[]{}\\" else spec.sep, -1)
+        quoted = F.regexp_extract_all(line, F.lit(_field_pattern(spec.sep)), 1)
+        out = F.when(sep == spec.sep, F.when(F.instr(line, '"') > 0, quoted).otherwise(plain)).otherwise(out)
+    return out
+
+
+def cell_value(raw: Column) -> Column:
+    """A raw field as a cell: quotes removed, empty and ``NA`` as null."""
+    return field_to_value(unquote_field(raw))
+
+
 def parse_respondent_lines(lines: DataFrame, cycles=DEFAULT_CYCLES) -> DataFrame:
     """Parse respondent lines into ``cycle, file_name, line_no, names, fields, country``.
 
-    ``fields`` holds the unquoted cells with empty and ``NA`` as null; values
-    stay text.  ``names`` is the file's header, attached through a join on the
-    file name whose header side is broadcast only after its size is measured.
-    ``country`` is the ``CNTRYID`` cell read as a number (``276.0`` is 276);
-    missing or non-numeric codes give null.  Empty lines are skipped.
+    ``fields`` holds the raw cells (quotes still on; see ``cell_value``), so
+    the per-line work is one split.  ``names`` is the file's header, attached
+    through a join on the file name whose header side is broadcast only after
+    its size is measured.  ``country`` is the ``CNTRYID`` cell read as a
+    number (``276.0`` is 276); missing or non-numeric codes give null.
+    Empty lines are skipped.
     """
     selected = select_respondent_lines(lines, cycles)
     headers = file_headers(selected, cycles)
@@ -85,10 +105,10 @@ def parse_respondent_lines(lines: DataFrame, cycles=DEFAULT_CYCLES) -> DataFrame
                                           lambda acc, n: acc + F.coalesce(F.length(n), F.lit(0)) + 8),
     )
     data = (selected.filter((F.col("line_no") > 1) & (F.col("line") != ""))
-            .select("cycle", "file_name", "line_no", F.transform(_split(cycles), field_to_value).alias("fields")))
+            .select("cycle", "file_name", "line_no", raw_fields(F.col("line"), F.col("sep"), cycles).alias("fields")))
     joined = data.join(headers, ["cycle", "file_name"], "inner")
     idx = F.array_position(F.col("names"), F.lit(COUNTRY_COLUMN)).cast("int")
-    raw_country = F.when(idx > 0, F.try_element_at(F.col("fields"), idx))
+    raw_country = cell_value(F.when(idx > 0, F.try_element_at(F.col("fields"), idx)))
     number = raw_country.try_cast("double")
     country = F.when(number == F.floor(number), number.try_cast("bigint"))
     return joined.withColumn("country", country)
@@ -100,13 +120,27 @@ def respondent_cells(parsed: DataFrame) -> DataFrame:
     Columns ``cycle, file_name, line_no, country, variable, value``.  Cells
     beyond the header are dropped and missing trailing cells are null.
     """
-    pairs = F.arrays_zip(F.col("names").alias("variable"), F.col("fields").alias("value"))
+    pairs = F.arrays_zip(F.col("names").alias("variable"), F.col("fields").alias("raw"))
     # ``inline_outer`` keeps Spark from inferring a size filter that would re-run the split.
-    return (parsed.select("cycle", "file_name", "line_no", "country", F.inline_outer(pairs))
+    exploded = parsed.select("cycle", "file_name", "line_no", "country", F.inline_outer(pairs))
+    return (exploded.select("cycle", "file_name", "line_no", "country", "variable", cell_value(F.col("raw")).alias("value"))
             .filter(F.col("variable").isNotNull() & F.col("value").isNotNull()))
 
 
-def cell_map(parsed: DataFrame) -> Column:
-    """Per line, a map from header name to cell (only named columns)."""
-    pairs = F.arrays_zip(F.col("names").alias("k"), F.col("fields").alias("v"))
-    return F.map_from_entries(F.filter(pairs, lambda p: p["k"].isNotNull()))
+def union_positions(parsed: DataFrame, headers: DataFrame, names: list[str]) -> DataFrame:
+    """Attach ``pos``: for each of ``names``, its 1-based place in the line's header (0 if absent).
+
+    Computed once per file from ``headers`` (``file_headers``) and joined
+    back, so each line only indexes its fields.
+    """
+    wanted = F.array(*[F.lit(n) for n in names]) if names else F.array().cast("array<string>")
+    per_file = (headers.select("cycle", "file_name",
+                        F.transform(wanted, lambda n: F.coalesce(F.array_position(F.col("names"), n), F.lit(0)).cast("int")).alias("pos")))
+    per_file = bounded_broadcast(per_file, size_expr=F.lit(64) + 4 * F.size("pos"))
+    return parsed.drop("names").join(per_file, ["cycle", "file_name"])
+
+
+def cell_at(pos_index: int) -> Column:
+    """The cell of the line at header place ``pos[pos_index]`` (null when absent)."""
+    p = F.element_at(F.col("pos"), pos_index + 1)
+    return cell_value(F.when(p > 0, F.try_element_at(F.col("fields"), p)))
