@@ -16,10 +16,11 @@ kept AS (
   WHERE NOT (cycle = 'Cycle 2' AND EXISTS (SELECT 1 FROM ex WHERE ex.variable = x.variable AND ex.value = x.trend_var))),
 grp AS (SELECT * FROM kept WHERE cycle = 'Cycle 2' AND trend_var IS NOT NULL),
 collapsed AS (
-  SELECT min(ord) AS ord, 'Cycle 2' AS cycle, variable, string_agg(trend_var, ', ' ORDER BY ord) AS trend_var,
-         arg_min(generic_label_en, ord) AS generic_label_en, arg_min(generic_label_de, ord) AS generic_label_de,
-         arg_min(soft_trend_explanation, ord) AS soft_trend_explanation, arg_min(trend, ord) AS trend
-  FROM grp GROUP BY variable)
+  SELECT ord, 'Cycle 2' AS cycle, variable, trend_var, f.en AS generic_label_en, f.de AS generic_label_de,
+         f.ex AS soft_trend_explanation, f.tr AS trend
+  FROM (SELECT min(ord) AS ord, variable, string_agg(trend_var, ', ' ORDER BY ord) AS trend_var,
+               arg_min({'en': generic_label_en, 'de': generic_label_de, 'ex': soft_trend_explanation, 'tr': trend}, ord) AS f
+        FROM grp GROUP BY variable))
 SELECT * FROM kept WHERE NOT (cycle = 'Cycle 2' AND trend_var IS NOT NULL)
 UNION ALL
 SELECT * FROM collapsed
