@@ -3,8 +3,9 @@
 Jobs write snapshots, stages and streaming progress below one shared root so
 that every executor and a restarted driver see the same files.  The root is
 ``surveycat.output.dir`` when set, else a folder inside the cluster's
-``spark.checkpoint.dir``.  Only a session that has neither (a local run or a
-test) gets a fresh temporary folder.
+``spark.checkpoint.dir``.  Only a local session that has neither (a local
+run or a test) gets a fresh temporary folder; a cluster session without a
+shared checkpoint folder is refused.
 """
 
 from __future__ import annotations
@@ -45,6 +46,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         if spark.sparkContext.getCheckpointDir() is None:
             spark.sparkContext.setCheckpointDir(current)
         return current
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor shares")
     local = tempfile.mkdtemp(prefix="surveycat-ckpt-")
     spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)

@@ -114,6 +114,7 @@ def test_override_where(spark, data_root, scale):
 
 
 def test_chains_built_in_the_test(spark):
+    # Catalog rows and rules made up for this test.
     cat = spark.createDataFrame([(1, "A", "a"), (2, "B", "b"), (3, "C", "c"), (4, "D", None)],
                                 "row_ord long, variable string, generic_label_en string")
     rules = spark.createDataFrame(

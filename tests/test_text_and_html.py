@@ -14,6 +14,7 @@ from surveycat.functions.text import (
 from surveycat.operators.html_items import LAYOUT_BY_CLASS, LAYOUT_BY_ID, extract_items
 from surveycat.operators.questionnaire import extract_items_by_class, extract_items_by_id
 
+# Questionnaire snippets made up for these tests.
 LAYOUT_1 = """
 <div class="itemGroup">
   <span class="questionCode"> [T_Q1] </span>
