@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _field_pattern(sep: str) -> str:
+def field_pattern(sep: str) -> str:
     """Regex whose matches are the fields of one RFC 4180 line.
 
     A field starts at the line start or right after a separator.  It is either
@@ -34,7 +34,7 @@ def unquote_field(field: Column) -> Column:
 
 def split_delimited(line: Column, sep: str) -> Column:
     """Split a delimited line into its unquoted fields (array<string>)."""
-    raw = F.regexp_extract_all(line, F.lit(_field_pattern(sep)), 1)
+    raw = F.regexp_extract_all(line, F.lit(field_pattern(sep)), 1)
     return F.transform(raw, unquote_field)
 
 

@@ -9,12 +9,13 @@ plus unquoting), so the largest table never leaves the JVM.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from surveycat.functions.text import _field_pattern, field_to_value, split_delimited_by, unquote_field
+from surveycat.functions.text import field_pattern, field_to_value, split_delimited_by, unquote_field
 from surveycat.sources.sizing import bounded_broadcast
 
 
@@ -76,8 +77,8 @@ def raw_fields(line: Column, sep: Column, cycles=DEFAULT_CYCLES) -> Column:
     """
     out = F.lit(None).cast("array<string>")
     for spec in reversed(cycles):
-        plain = F.split(line, "\\" + spec.sep if spec.sep in ".|^$*+?()[]{}\\" else spec.sep, -1)
-        quoted = F.regexp_extract_all(line, F.lit(_field_pattern(spec.sep)), 1)
+        plain = F.split(line, re.escape(spec.sep), -1)
+        quoted = F.regexp_extract_all(line, F.lit(field_pattern(spec.sep)), 1)
         out = F.when(sep == spec.sep, F.when(F.instr(line, '"') > 0, quoted).otherwise(plain)).otherwise(out)
     return out
 
