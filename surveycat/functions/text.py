@@ -50,7 +50,7 @@ def split_delimited_by(line: Column, sep: Column, seps: Iterable[str]) -> Column
 def null_if_in(col: Column, tokens: Iterable[str]) -> Column:
     """Null a cell that equals one of ``tokens`` exactly; white space is not blank."""
     tokens = list(tokens)
-    return F.when(~col.isin(tokens) | col.isNull(), col)
+    return F.when(col.isin(tokens), F.lit(None).cast("string")).otherwise(col)
 
 
 def field_to_value(field: Column) -> Column:

@@ -128,20 +128,28 @@ def respondent_cells(parsed: DataFrame) -> DataFrame:
             .filter(F.col("variable").isNotNull() & F.col("value").isNotNull()))
 
 
+# Field index used for a column absent from a file: past any line's end.
+ABSENT = 2147483647
+
+
 def union_positions(parsed: DataFrame, headers: DataFrame, names: list[str]) -> DataFrame:
-    """Attach ``pos``: for each of ``names``, its 1-based place in the line's header (0 if absent).
+    """Attach ``pos``: for each of ``names``, its 1-based place in the line's header.
+
+    A column absent from a file gets an index past any line's end, so indexing
+    the fields gives null without a separate test.
 
     Computed once per file from ``headers`` (``file_headers``) and joined
     back, so each line only indexes its fields.
     """
     wanted = F.array(*[F.lit(n) for n in names]) if names else F.array().cast("array<string>")
     per_file = (headers.select("cycle", "file_name",
-                        F.transform(wanted, lambda n: F.coalesce(F.array_position(F.col("names"), n), F.lit(0)).cast("int")).alias("pos")))
+                        F.transform(wanted, lambda n: F.when(F.array_position(F.col("names"), n) > 0,
+                                                             F.array_position(F.col("names"), n))
+                                    .otherwise(F.lit(ABSENT)).cast("int")).alias("pos")))
     per_file = bounded_broadcast(per_file, size_expr=F.lit(64) + 4 * F.size("pos"))
     return parsed.drop("names").join(per_file, ["cycle", "file_name"])
 
 
-def cell_at(pos_index: int) -> Column:
-    """The cell of the line at header place ``pos[pos_index]`` (null when absent)."""
-    p = F.element_at(F.col("pos"), pos_index + 1)
-    return cell_value(F.when(p > 0, F.try_element_at(F.col("fields"), p)))
+def raw_cell_at(pos_index: int) -> Column:
+    """The raw field of the line at header place ``pos[pos_index]`` (null when absent)."""
+    return F.try_element_at(F.col("fields"), F.element_at(F.col("pos"), pos_index + 1))
