@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from surveycat.functions.text import field_pattern, field_to_value, split_delimited_by, unquote_field
+from surveycat.functions.text import field_pattern, split_delimited_by, unquote_field
 from surveycat.sources.sizing import bounded_broadcast
 
 
@@ -83,9 +83,17 @@ def raw_fields(line: Column, sep: Column, cycles=DEFAULT_CYCLES) -> Column:
     return out
 
 
+# Raw fields that unquote to empty or ``NA``: the null stand-ins of a cell.
+RAW_NULLS = ["", "NA", '""', '"NA"']
+
+
 def cell_value(raw: Column) -> Column:
-    """A raw field as a cell: quotes removed, empty and ``NA`` as null."""
-    return field_to_value(unquote_field(raw))
+    """A raw field as a cell: quotes removed, empty and ``NA`` as null.
+
+    The stand-ins are tested on the raw field, so the unquoting expression
+    appears once per cell.
+    """
+    return F.when(raw.isin(RAW_NULLS), F.lit(None).cast("string")).otherwise(unquote_field(raw))
 
 
 def parse_respondent_lines(lines: DataFrame, cycles=DEFAULT_CYCLES) -> DataFrame:
