@@ -69,3 +69,13 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
 
 def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
+
+
+def checkpointed(df):
+    """Materialize ``df`` in the checkpoint folder and cut its lineage.
+
+    Used for small intermediate tables that are both measured and joined,
+    so the work behind them runs once.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
