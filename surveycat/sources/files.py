@@ -58,3 +58,10 @@ def read_csv_table(spark: SparkSession, path: str, schema=None, encoding: str =
         reader = reader.schema(schema)
     df = reader.csv(path)
     return df.select(*[F.when(F.col(f"`{c}`") != "NA", F.col(f"`{c}`")).alias(c) for c in df.columns])
+
+
+def scan_delimited(spark: SparkSession, paths):
+    """Parse respondent files from storage (``lines_from_files`` + the line parser)."""
+    from surveycat.sources.respondent import parse_respondent_lines
+
+    return parse_respondent_lines(lines_from_files(spark, paths))
