@@ -21,7 +21,10 @@ from surveycat.session import table_path
 from surveycat.streaming.common import batch_path, parquet_stream, run_to_end
 
 PAGE_COLUMNS = ["request_id", "rank", "variable", "display_label", "cycle", "total"]
-ARRIVAL_DELAY = "1 hour"
+# How far arrival stamps may run out of order between source files.  Copies
+# of a request share their arrival stamp, so this bounds the dedupe state
+# without cutting off requests that were made long before they arrived.
+ARRIVAL_DELAY = "1 day"
 
 
 def start_search_stream(spark: SparkSession, log_source: str, catalog: DataFrame, out_dir: str,
