@@ -39,7 +39,7 @@ def start_search_stream(spark: SparkSession, log_source: str, catalog: DataFrame
         # The batch feeds several writes and size checks; keep it instead of re-reading the source.
         batch = batch.persist()
         try:
-            pages, quarantined = result_pages(batch, catalog)
+            pages, quarantined = result_pages(batch, catalog, store_hits=False)
             pages.write.mode("overwrite").parquet(batch_path(f"{out_dir}/pages", batch_id))
             quarantined.write.mode("overwrite").parquet(batch_path(f"{out_dir}/quarantine", batch_id))
         finally:
