@@ -27,8 +27,13 @@ def start_ingest(spark: SparkSession, source: str, out_dir: str, checkpoint_dir:
     lines = parquet_stream(spark, source, schema, max_files)
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        cells = stack_microdata(parse_respondent_lines(batch))
-        cells.write.mode("overwrite").partitionBy("cycle").parquet(batch_path(out_dir, batch_id))
+        # The header size check and the write both read the batch; keep it once.
+        batch = batch.persist()
+        try:
+            cells = stack_microdata(parse_respondent_lines(batch))
+            cells.write.mode("overwrite").partitionBy("cycle").parquet(batch_path(out_dir, batch_id))
+        finally:
+            batch.unpersist()
 
     return lines.writeStream.foreachBatch(ingest).option("checkpointLocation", checkpoint_dir).start()
 
