@@ -1,9 +1,9 @@
 """Iterative graph steps on DataFrames: connected components and pointer chains.
 
-Both loops run joins until a fixed point.  The loop count depends on the
-longest chain or the graph diameter, not on the number of rows, and every
-iteration is checkpointed into the session's checkpoint folder so the plan
-stays shallow and a lost executor only recomputes one step.
+Both loops run joins until nothing changes.  The number of rounds grows with
+the logarithm of the longest chain, not with the number of rows, and every
+round is checkpointed into the session's checkpoint folder, so the plan stays
+shallow and a lost executor only recomputes one round.
 """
 
 from __future__ import annotations
@@ -13,34 +13,43 @@ from pyspark.sql import functions as F
 
 from surveycat.session import checkpointed as _cut
 
-MAX_ITERATIONS = 64
-
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node of its component.
 
     ``nodes`` has ``node``; ``edges`` has ``src, dst`` (undirected).  Each
-    round spreads the smallest label across edges, then jumps each label to
-    its own label (pointer jumping), which shortens long paths quickly.
+    round links a node's larger neighbours to its smallest neighbour (large
+    star), then its smaller neighbours and itself (small star).  When the links
+    stop changing, each component is a star around its smallest node.  Long
+    chains halve each round, and no round has more links than the one before.
     """
-    both = (edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-            .filter(F.col("src") != F.col("dst")).distinct())
-    both = _cut(both)
-    labels = _cut(nodes.select("node", F.col("node").alias("component")).distinct())
-    for _ in range(MAX_ITERATIONS):
-        spread = both.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), "component")
-        merged = labels.unionByName(spread).groupBy("node").agg(F.min("component").alias("component"))
-        hop = merged.alias("a").join(merged.alias("b"), F.col("a.component") == F.col("b.node"), "left").select(
-            F.col("a.node").alias("node"),
-            F.least(F.col("a.component"), F.coalesce(F.col("b.component"), F.col("a.component"))).alias("component"))
-        hop = _cut(hop)
-        changed = (hop.alias("n").join(labels.alias("o"), "node")
-                   .filter(F.col("n.component") != F.col("o.component")).limit(1).count())
-        labels = hop
-        if changed == 0:
-            return labels
-    raise RuntimeError("connected components did not converge")
+    links = _cut(edges.filter("src != dst").select(
+        F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low")).distinct())
+    seen = None
+    while (state := _state(links)) != seen:
+        seen = state
+        links = _cut(_small_star(_large_star(links)))
+    stars = links.select(F.col("high").alias("node"), F.col("low").alias("component"))
+    return (nodes.select("node").distinct().join(stars, "node", "left")
+            .select("node", F.coalesce("component", "node").alias("component")))
+
+
+def _state(links: DataFrame):
+    return links.agg(F.count("*"), F.bit_xor(F.xxhash64("high", "low")), F.sum(F.hash("high", "low").cast("long"))).first()
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Link each node's larger neighbours to the smallest of the node and its neighbours."""
+    smallest = links.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("least"))
+    return (links.withColumnRenamed("low", "node").join(smallest, "node", "left")
+            .select("high", F.coalesce("least", "node").alias("low")).distinct())
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Link each node and its smaller neighbours to the smallest of them."""
+    smallest = links.groupBy("high").agg(F.min("low").alias("least"))
+    moved = links.join(smallest, "high").filter("low != least").select(F.col("low").alias("high"), F.col("least").alias("low"))
+    return moved.unionByName(smallest.withColumnRenamed("least", "low")).distinct()
 
 
 def follow_pointers(df: DataFrame, id_col: str, ptr_col: str, val_col: str) -> DataFrame:
@@ -52,14 +61,16 @@ def follow_pointers(df: DataFrame, id_col: str, ptr_col: str, val_col: str) -> D
     ``id_col, val_col``.
     """
     state = _cut(df.select(F.col(id_col).alias("id"), F.col(ptr_col).alias("ptr"), F.col(val_col).alias("val")))
-    for _ in range(MAX_ITERATIONS):
-        open_rows = state.filter(F.col("ptr").isNotNull()).limit(1).count()
-        if open_rows == 0:
-            return state.select(F.col("id").alias(id_col), F.col("val").alias(val_col))
+    still_open, rounds = state.filter("ptr IS NOT NULL").count(), 0
+    most_rounds = still_open.bit_length() + 1
+    while still_open:
+        if rounds > most_rounds:
+            raise ValueError("the pointers form a cycle")
         s, t = state.alias("s"), state.alias("t")
         step = s.join(t, F.col("s.ptr") == F.col("t.id"), "left").select(
             F.col("s.id").alias("id"),
             F.when(F.col("s.ptr").isNull() | F.col("t.id").isNull(), F.lit(None)).otherwise(F.col("t.ptr")).alias("ptr"),
             F.when(F.col("s.ptr").isNull() | F.col("t.id").isNull(), F.col("s.val")).otherwise(F.col("t.val")).alias("val"))
         state = _cut(step)
-    raise RuntimeError("pointer chains did not resolve (cycle?)")
+        still_open, rounds = state.filter("ptr IS NOT NULL").count(), rounds + 1
+    return state.select(F.col("id").alias(id_col), F.col("val").alias(val_col))

@@ -11,8 +11,10 @@ shared checkpoint folder is refused.
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -79,3 +81,11 @@ def checkpointed(df):
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors, once per session, so that functions there can import it."""
+    package = Path(__file__).parent
+    if package.is_dir() and not any(f.endswith(f"/{package.name}.zip") for f in spark.sparkContext.listFiles):
+        folder = tempfile.mkdtemp(prefix=f"{package.name}-")
+        spark.sparkContext.addPyFile(shutil.make_archive(f"{folder}/{package.name}", "zip", package.parent, package.name))
