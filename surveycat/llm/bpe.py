@@ -31,8 +31,8 @@ from surveycat.llm.word_ids import WordIds
 
 NEVER = float("inf")
 START = -2  # the token before a word's first
-MOST_WORDS = 600_000  # a worker forgets words and pairs beyond these numbers
-MOST_PAIRS = 1_000_000
+MOST_WORDS = 200_000  # a worker forgets words and pairs beyond these numbers
+MOST_PAIRS = 300_000
 END = "\0"  # stands for the word-end mark; no byte is written as this character
 
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: A worker forgets its pieces beyond this many.
-MOST_KNOWN = 600_000
+MOST_KNOWN = 250_000
 
 
 class WordIds:
