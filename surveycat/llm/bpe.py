@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 import unicodedata
+from array import array
 from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
@@ -31,7 +32,7 @@ from surveycat.llm.word_ids import WordIds
 
 NEVER = float("inf")
 START = -2  # the token before a word's first
-MOST_WORDS = 200_000  # a worker forgets words and pairs beyond these numbers
+MOST_WORDS = 400_000  # a worker forgets words and pairs beyond these numbers
 MOST_PAIRS = 300_000
 END = "\0"  # stands for the word-end mark; no byte is written as this character
 
@@ -68,27 +69,28 @@ class WordBpe:
         self._automaton.make_automaton()
         self._edges, self._fits, self._words = {}, {}, {}
 
-    def encode(self, piece: str) -> list[int]:
-        """The ids of a piece of text."""
+    def encode(self, piece: str) -> bytes:
+        """The ids of a piece of text, as the bytes of 32-bit integers."""
         if self._cut and "<" in piece:
-            parts = self._cut.split(piece)
-            return [i for part in parts for i in ([self._special[part]] if part in self._special else self._plain(part))]
+            return b"".join(array("i", [self._special[part]]).tobytes() if part in self._special else self._plain(part)
+                            for part in self._cut.split(piece))
         return self._plain(piece)
 
-    def _plain(self, piece: str) -> list[int]:
+    def _plain(self, piece: str) -> bytes:
         if piece.isascii():
             piece = piece.lower()
         else:
-            piece = "".join(c.lower() for c in unicodedata.normalize("NFC", piece))
-        return [i for word in self._split.findall(piece) for i in self._word(word)]
-
-    def _word(self, word: str) -> list[int]:
-        ids = self._words.get(word)
-        if ids is None:
-            if len(self._words) > MOST_WORDS:
-                self._words.clear()
-            ids = self._words[word] = self._search("".join(map(self._letters.__getitem__, word.encode())))
-        return ids
+            piece = "".join([c.lower() for c in unicodedata.normalize("NFC", piece)])
+        known, found = self._words, []
+        for word in self._split.findall(piece):
+            ids = known.get(word)
+            if ids is None:
+                if len(known) > MOST_WORDS:
+                    known.clear()
+                letters = word if word.isascii() and word.isprintable() else "".join(map(self._letters.__getitem__, word.encode()))
+                ids = known[word] = array("i", self._search(letters)).tobytes()
+            found.append(ids)
+        return found[0] if len(found) == 1 else b"".join(found)
 
     def _search(self, letters: str) -> list[int]:
         """The last token of every prefix, then back from the end."""
@@ -102,10 +104,11 @@ class WordBpe:
                 end = size
             if last[end] >= 0:
                 continue
-            pair = last[end - long], token
+            before = last[end - long]
+            pair = before << 32 | token
             fit = fits.get(pair)
             if fit is None:
-                fit = fits[pair] = self._test(*pair)
+                fit = fits[pair] = self._test(before, token)
             if fit:
                 last[end], length[end] = token, long
         if len(fits) > MOST_PAIRS:

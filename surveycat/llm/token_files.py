@@ -43,6 +43,8 @@ STRIDE = 512
 END_ID = 1
 #: A file is closed once it has this many tokens.
 FILE_TOKENS = 1 << 23
+#: So many distinct pieces of text are encoded in one call.
+JOINED = 100
 
 
 def pack(partition: int, number: int, doc_ids: list[int | None], ids: list[np.ndarray]) -> bytes:
@@ -130,7 +132,21 @@ def _word_ids(source: str) -> WordIds:
     model = Tokenizer.from_str(source)
     model.no_padding()
     model.no_truncation()
-    return WordIds(lambda pieces: (e.ids for e in model.encode_batch_fast(pieces, add_special_tokens=False)))
+
+    # Pieces hold no line feed, so as a token of its own it shows where the next piece begins.
+    model.add_special_tokens(["\n"])
+    feed = model.token_to_id("\n")
+
+    def encode(pieces: list[str]) -> Iterator[bytes]:
+        joined = ["\n".join([*pieces[k:k + JOINED], ""]) for k in range(0, len(pieces), JOINED)]
+        for got in model.encode_batch_fast(joined, add_special_tokens=False):
+            ids = np.array(got.ids, np.int32)
+            data, start = ids.tobytes(), 0
+            for stop in (4 * np.flatnonzero(ids == feed)).tolist():
+                yield data[start:stop]
+                start = stop + 4
+
+    return WordIds(encode)
 
 
 def write_token_files(docs: DataFrame, path: str, model_file: str, id_col: str = "doc_id", text_col: str = "text",

@@ -7,22 +7,21 @@ one is encoded once per worker and remembered.
 
 from __future__ import annotations
 
-from array import array
 from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: A worker forgets its pieces beyond this many.
-MOST_KNOWN = 250_000
+#: A worker keeps at most about twice as many pieces.
+MOST_KNOWN = 300_000
 
 
 class WordIds:
-    """Encodes texts piece by piece; ``encode`` turns new pieces into lists of ids."""
+    """Encodes texts piece by piece; ``encode`` gives the ids of new pieces as the bytes of 32-bit integers."""
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]], most_known: int = MOST_KNOWN):
-        self._encode, self._most, self._known = encode, most_known, {}
+    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], most_known: int = MOST_KNOWN):
+        self._encode, self._most, self._known, self._before = encode, most_known, {}, {}
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text, as lists of 32-bit integers."""
@@ -30,11 +29,12 @@ class WordIds:
         coded = pieces.values.dictionary_encode()
         names = coded.dictionary.to_pylist()
         if len(self._known) > self._most:
-            self._known = {}
-        known = self._known
+            self._known, self._before = {}, self._known  # pieces still in use move on from the older half
+        known, before = self._known, self._before
         new = [name for name in names if name not in known]
-        for name, ids in zip(new, self._encode(new), strict=True):
-            known[name] = array("i", ids).tobytes()
+        known.update((name, before[name]) for name in new if name in before)
+        new = [name for name in new if name not in known]
+        known.update(zip(new, self._encode(new), strict=True))
         packed = pa.array([known[name] for name in names], pa.binary()).take(coded.indices)
         joined = pc.binary_join(pa.ListArray.from_arrays(pieces.offsets, packed), pa.scalar(b"", pa.binary()))
         ends = np.frombuffer(joined.buffers()[1], np.int32)[:len(joined) + 1] // 4
