@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surveycat.llm import bpe, exact_dedup, mixing, personal_data, quality, simhash, token_files
+from surveycat.llm import bpe, exact_dedup, mixing, personal_data, quality, repeated_spans, simhash, token_files
 from surveycat.session import new_run_dir
 from surveycat.sources.tables import read_table
 
@@ -34,6 +34,14 @@ def token_index(spark: SparkSession, base_dir: str) -> DataFrame:
     return token_files.read_token_files(spark, path)
 
 
+def unrepeated_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of every document without the long strings that stand elsewhere too."""
+    left = repeated_spans.remove_repeated(read_table(spark, base_dir, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
+    return left.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def personal_spans(spark: SparkSession, base_dir: str) -> DataFrame:
     """Personal data in every document: counts, and all spans as text and as a digest of the base kinds."""
     base = [*personal_data.KINDS[:4]]
