@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: A worker keeps at most about twice as many pieces.
-MOST_KNOWN = 300_000
+MOST_KNOWN = 550_000
 
 
 class WordIds:
