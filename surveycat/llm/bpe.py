@@ -32,7 +32,8 @@ from surveycat.llm.word_ids import WordIds
 
 NEVER = float("inf")
 START = -2  # the token before a word's first
-MOST_WORDS = 400_000  # a worker forgets words and pairs beyond these numbers
+MOST_PIECES = 180_000  # what a worker remembers of pieces, words and pairs is bounded
+MOST_WORDS = 300_000
 MOST_PAIRS = 300_000
 END = "\0"  # stands for the word-end mark; no byte is written as this character
 
@@ -171,7 +172,7 @@ def _byte_letters() -> list[str]:
 @lru_cache(maxsize=2)
 def _model(source: str) -> tuple[WordBpe, WordIds, pa.Array]:
     bpe = WordBpe(source)
-    return bpe, WordIds(lambda pieces: map(bpe.encode, pieces)), pa.array(bpe.tokens, pa.string())
+    return bpe, WordIds(lambda pieces: map(bpe.encode, pieces), MOST_PIECES), pa.array(bpe.tokens, pa.string())
 
 
 def encode(docs: DataFrame, model_file: str, text_col: str = "text") -> DataFrame:
