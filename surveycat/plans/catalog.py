@@ -202,9 +202,10 @@ def combine_references(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # -- catalog build stages -----------------------------------------------------
 
-def labelled_items(spark: SparkSession, base_dir: str) -> DataFrame:
+def labelled_items(spark: SparkSession, base_dir: str, preferred=()) -> DataFrame:
+    """Questionnaire items with their labels; names in ``preferred`` take those of cycle 2."""
     items = merged_items(spark, base_dir, report=False)
-    labels = lb.label_table(lb.prefer_cycle(label_sequence(spark, base_dir), []))
+    labels = lb.label_table(lb.prefer_cycle(label_sequence(spark, base_dir), preferred))
     return mg.join_label_table(items, labels)
 
 

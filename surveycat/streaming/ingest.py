@@ -1,11 +1,11 @@
 """Incremental ingest of respondent files arriving as line tables.
 
-Each arriving Parquet file holds the lines of one or more whole respondent
-files, so a micro-batch, which takes whole source files, ingests every
-respondent file whole or not at all.  Files are processed in arrival order,
-whatever their modification stamps say.  The batch is parsed with the same
-operators as the batch stacking job and appended, partitioned by cycle, to a
-folder named by the batch id; a replayed batch overwrites its own folder.
+Each arriving Parquet file holds lines of respondent files.  A respondent file
+can be spread over several of them, with its header in any.  So headers are kept
+for later batches, and lines whose header has not come yet wait in a table of
+their own until it does.  The lines are parsed with the same operators as the
+batch stacking job and appended, partitioned by cycle, to a folder named by the
+batch id; a replayed batch overwrites its own folders.
 """
 
 from __future__ import annotations
@@ -25,15 +25,25 @@ def start_ingest(spark: SparkSession, source: str, out_dir: str, checkpoint_dir:
     """Start ingesting line files from ``source`` into ``out_dir`` (long form, by cycle)."""
     schema = schema or spark.read.parquet(source).schema
     lines = parquet_stream(spark, source, schema, max_files)
+    headers_dir, waiting_dir = f"{out_dir}_headers", f"{out_dir}_waiting"
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        # The header size check and the write both read the batch; keep it once.
-        batch = batch.persist()
-        try:
-            cells = stack_microdata(parse_respondent_lines(batch))
-            cells.write.mode("overwrite").partitionBy("cycle").parquet(batch_path(out_dir, batch_id))
-        finally:
-            batch.unpersist()
+        # Each batch leaves both tables, so the one before has all that is still waiting.
+        session = batch.sparkSession
+        known = batch.filter("line_no = 1")
+        if batch_id:
+            earlier = session.read.schema(batch.schema).parquet(batch_path(waiting_dir, batch_id - 1))
+            batch = batch.unionByName(earlier)
+            known = known.unionByName(session.read.schema(batch.schema).parquet(batch_path(headers_dir, batch_id - 1)))
+        known.dropDuplicates(["file_name"]).write.mode("overwrite").parquet(batch_path(headers_dir, batch_id))
+        headers = session.read.schema(batch.schema).parquet(batch_path(headers_dir, batch_id))
+        named = headers.select("file_name")
+        data = batch.filter("line_no > 1")
+        data.join(named, "file_name", "left_anti").select(batch.columns).write.mode("overwrite").parquet(
+            batch_path(waiting_dir, batch_id))
+        ready = data.join(named, "file_name", "left_semi").select(batch.columns).unionByName(headers)
+        cells = stack_microdata(parse_respondent_lines(ready))
+        cells.write.mode("overwrite").partitionBy("cycle").parquet(batch_path(out_dir, batch_id))
 
     return lines.writeStream.foreachBatch(ingest).option("checkpointLocation", checkpoint_dir).start()
 

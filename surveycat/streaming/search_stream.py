@@ -1,11 +1,10 @@
 """Serve logged search requests continuously.
 
 The search log is read as a stream in arrival order; the catalog is a
-static table.  Repeated deliveries are identical in every column, including
-the arrival time, so they are dropped by ``dropDuplicatesWithinWatermark`` on
-``request_id`` with the watermark on arrival time: late requests (old
-``requested_at``) are never cut off, and dedupe state is released shortly
-after arrival.  Each micro-batch answers its requests with the batch
+static table.  Repeated deliveries are dropped by ``request_id``, however late they
+come: log files may arrive in any order, so there is no watermark, and the ids
+seen so far are kept as state (use the RocksDB state store for long-running
+streams).  Each micro-batch answers its requests with the batch
 operator ``operators.search.result_pages`` and writes pages and quarantined
 requests into folders named by batch id.
 """
@@ -21,10 +20,6 @@ from surveycat.session import table_path
 from surveycat.streaming.common import batch_path, parquet_stream, run_to_end
 
 PAGE_COLUMNS = ["request_id", "rank", "variable", "display_label", "cycle", "total"]
-# How far arrival stamps may run out of order between source files.  Copies
-# of a request share their arrival stamp, so this bounds the dedupe state
-# without cutting off requests that were made long before they arrived.
-ARRIVAL_DELAY = "1 day"
 
 
 def start_search_stream(spark: SparkSession, log_source: str, catalog: DataFrame, out_dir: str,
@@ -32,8 +27,7 @@ def start_search_stream(spark: SparkSession, log_source: str, catalog: DataFrame
     """Start the serving query; pages go to ``out_dir/pages``, bad patterns to ``out_dir/quarantine``."""
     schema = spark.read.parquet(log_source).schema
     requests = (parquet_stream(spark, log_source, schema, max_files)
-                .withWatermark("received_at", ARRIVAL_DELAY)
-                .dropDuplicatesWithinWatermark(["request_id"]))
+                .dropDuplicates(["request_id"]))
 
     def answer(batch: DataFrame, batch_id: int) -> None:
         # The batch feeds several writes and size checks; keep it instead of re-reading the source.
