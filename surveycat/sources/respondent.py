@@ -96,26 +96,32 @@ def cell_value(raw: Column) -> Column:
     return F.when(raw.isin(RAW_NULLS), F.lit(None).cast("string")).otherwise(unquote_field(raw))
 
 
-def parse_respondent_lines(lines: DataFrame, cycles=DEFAULT_CYCLES) -> DataFrame:
-    """Parse respondent lines into ``cycle, file_name, line_no, names, fields, country``.
+def attach_headers(data: DataFrame, headers: DataFrame) -> DataFrame:
+    """Add ``names``, the header of each line's file; lines of files without a header go.
 
-    ``fields`` holds the raw cells (quotes still on; see ``cell_value``), so
-    the per-line work is one split.  ``names`` is the file's header, attached
-    through a join on the file name whose header side is broadcast only after
-    its size is measured.  ``country`` is the ``CNTRYID`` cell read as a
-    number (``276.0`` is 276); missing or non-numeric codes give null.
-    Empty lines are skipped.
+    The header side is broadcast only after its size is measured.
     """
-    selected = select_respondent_lines(lines, cycles)
-    headers = file_headers(selected, cycles)
     headers = bounded_broadcast(
         headers.select("cycle", "file_name", "names"),
         size_expr=F.lit(64) + F.aggregate(F.col("names"), F.lit(0),
                                           lambda acc, n: acc + F.coalesce(F.length(n), F.lit(0)) + 8),
     )
+    return data.join(headers, ["cycle", "file_name"], "inner")
+
+
+def parse_respondent_lines(lines: DataFrame, cycles=DEFAULT_CYCLES, headers: DataFrame | None = None) -> DataFrame:
+    """Parse respondent lines into ``cycle, file_name, line_no, names, fields, country``.
+
+    ``fields`` holds the raw cells (quotes still on; see ``cell_value``), so
+    the per-line work is one split.  ``names`` is the file's header, found in
+    ``lines`` unless ``headers`` (``file_headers``) is given.  ``country`` is the ``CNTRYID`` cell read as a
+    number (``276.0`` is 276); missing or non-numeric codes give null.
+    Empty lines are skipped.
+    """
+    selected = select_respondent_lines(lines, cycles)
     data = (selected.filter((F.col("line_no") > 1) & (F.col("line") != ""))
             .select("cycle", "file_name", "line_no", raw_fields(F.col("line"), F.col("sep"), cycles).alias("fields")))
-    joined = data.join(headers, ["cycle", "file_name"], "inner")
+    joined = attach_headers(data, file_headers(selected, cycles) if headers is None else headers)
     idx = F.array_position(F.col("names"), F.lit(COUNTRY_COLUMN)).cast("int")
     raw_country = cell_value(F.when(idx > 0, F.try_element_at(F.col("fields"), idx)))
     number = raw_country.try_cast("double")
