@@ -10,6 +10,7 @@ shared checkpoint folder is refused.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import shutil
 import tempfile
@@ -69,6 +70,11 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{output_root(spark)}/{name}/run-{uuid.uuid4().hex[:12]}"
 
 
+def stream_dir(spark: SparkSession, name: str, source: str) -> str:
+    """The folder of a streaming job over ``source``: the same in every call, so a stopped job goes on where it was."""
+    return f"{output_root(spark)}/{name}/source-{hashlib.sha256(source.encode()).hexdigest()[:16]}"
+
+
 def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 

@@ -7,7 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 
-def parquet_stream(spark: SparkSession, source: str, schema, max_files: int | None = None) -> DataFrame:
+#: A batch takes at most so many new files, so that a long backlog is worked off in parts.
+FILES_PER_BATCH = 1000
+
+
+def parquet_stream(spark: SparkSession, source: str, schema, max_files: int | None = FILES_PER_BATCH) -> DataFrame:
     """Stream Parquet files from ``source``: a folder, or one file (read via its folder).
 
     New files in the folder become new micro-batches; ``max_files`` bounds how

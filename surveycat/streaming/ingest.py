@@ -13,15 +13,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from surveycat.operators.microdata import stack_microdata
-from surveycat.session import new_run_dir, table_path
+from surveycat.session import stream_dir, table_path
 from surveycat.sources.respondent import parse_respondent_lines
-from surveycat.streaming.common import batch_path, parquet_stream, run_to_end
+from surveycat.streaming.common import FILES_PER_BATCH, batch_path, parquet_stream, run_to_end
 
 CELL_COLUMNS = ["cycle", "file_name", "line_no", "variable", "value"]
 
 
 def start_ingest(spark: SparkSession, source: str, out_dir: str, checkpoint_dir: str,
-                 max_files: int | None = None, schema=None):
+                 max_files: int | None = FILES_PER_BATCH, schema=None):
     """Start ingesting line files from ``source`` into ``out_dir`` (long form, by cycle)."""
     schema = schema or spark.read.parquet(source).schema
     lines = parquet_stream(spark, source, schema, max_files)
@@ -53,8 +53,9 @@ def ingested_cells(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def microdata_incremental_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Ingest the stored line table as a stream and return everything ingested."""
-    run = new_run_dir(spark, "microdata_ingest")
-    query = start_ingest(spark, table_path(base_dir, "response_lines"), f"{run}/out", f"{run}/checkpoint")
+    """Ingest what is new in the stored line table as a stream and return everything ingested so far."""
+    source = table_path(base_dir, "response_lines")
+    run = stream_dir(spark, "microdata_ingest", source)
+    query = start_ingest(spark, source, f"{run}/out", f"{run}/checkpoint")
     run_to_end(query)
     return ingested_cells(spark, f"{run}/out")

@@ -14,16 +14,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from surveycat.operators.search import result_pages
-from surveycat.session import new_run_dir
+from surveycat.session import stream_dir, table_path
 from surveycat.sources.tables import read_table
-from surveycat.session import table_path
-from surveycat.streaming.common import batch_path, parquet_stream, run_to_end
+from surveycat.streaming.common import FILES_PER_BATCH, batch_path, parquet_stream, run_to_end
 
 PAGE_COLUMNS = ["request_id", "rank", "variable", "display_label", "cycle", "total"]
 
 
 def start_search_stream(spark: SparkSession, log_source: str, catalog: DataFrame, out_dir: str,
-                        checkpoint_dir: str, max_files: int | None = None):
+                        checkpoint_dir: str, max_files: int | None = FILES_PER_BATCH):
     """Start the serving query; pages go to ``out_dir/pages``, bad patterns to ``out_dir/quarantine``."""
     schema = spark.read.parquet(log_source).schema
     requests = (parquet_stream(spark, log_source, schema, max_files)
@@ -48,9 +47,10 @@ def served_pages(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def search_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Serve the whole search log as a stream and return every page written."""
-    run = new_run_dir(spark, "search_stream")
+    """Serve what is new in the search log as a stream and return every page written so far."""
+    source = table_path(base_dir, "search_log")
+    run = stream_dir(spark, "search_stream", source)
     catalog = read_table(spark, base_dir, "var_catalog")
-    query = start_search_stream(spark, table_path(base_dir, "search_log"), catalog, f"{run}/out", f"{run}/checkpoint")
+    query = start_search_stream(spark, source, catalog, f"{run}/out", f"{run}/checkpoint")
     run_to_end(query)
     return served_pages(spark, f"{run}/out")
