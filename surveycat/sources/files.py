@@ -7,9 +7,12 @@ can be taken from a folder directly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from surveycat.session import new_run_dir
+from surveycat.sources.sizing import bounded_broadcast
+
 
 def list_files(spark: SparkSession, directory: str, pattern: str) -> DataFrame:
     """Files directly in ``directory`` whose name matches the regex ``pattern``.
@@ -28,21 +31,25 @@ def lines_from_files(spark: SparkSession, paths, encoding: str = "UTF-8") -> Dat
     """Read text files as a line table ``file_name, modified, line_no, line``.
 
     Line numbers are 1-based; a final line break does not add an empty line,
-    and a carriage return before a line break is removed.  Each file is read
-    whole by one task, which numbers its lines.
+    and a carriage return before a line break is removed.  ``encoding`` must
+    write a line break as ASCII does.
+
+    Spark splits large files over many tasks.  The lines are stored first, so
+    that counting each split's lines and numbering them see the same splits.
     """
-    reader = spark.read
-    if encoding.upper() not in ("UTF-8", "UTF8"):
-        reader = reader.option("encoding", encoding)
-    # ``text`` overrides a ``wholetext`` option set earlier, so it is passed here.
-    raw = reader.text(paths, wholetext=True).select(
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_modification_time").alias("modified"),
-        F.regexp_replace("value", "\r\n", "\n").alias("_text"))
-    body = F.when(F.col("_text").endswith("\n"), F.expr("substring(_text, 1, length(_text) - 1)")).otherwise(F.col("_text"))
-    lines = raw.select("file_name", "modified", F.posexplode_outer(F.split(body, "\n", -1)).alias("_p", "line"))
-    return (lines.filter(F.col("line").isNotNull())
-            .select("file_name", "modified", (F.col("_p") + 1).cast("long").alias("line_no"), "line"))
+    line = F.col("value") if encoding.upper() in ("UTF-8", "UTF8") else F.decode(F.col("value").cast("binary"), encoding)
+    path = new_run_dir(spark, "text_lines")
+    (spark.read.text(paths, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_block_start").alias("_start"),
+        F.monotonically_increasing_id().alias("_row"), F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("modified"), F.regexp_replace(line, r"\r\z", "").alias("line"))
+     .write.parquet(path))
+    stored = spark.read.parquet(path)
+    earlier = Window.partitionBy("_path").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    splits = (stored.groupBy("_path", "_start").agg(F.min("_row").alias("_first"), F.count("*").alias("_lines"))
+              .select("_path", "_start", (F.coalesce(F.sum("_lines").over(earlier), F.lit(0)) - F.col("_first") + 1).alias("_shift")))
+    return (stored.join(bounded_broadcast(splits), ["_path", "_start"])
+            .select("file_name", "modified", (F.col("_row") + F.col("_shift")).alias("line_no"), "line"))
 
 
 def read_csv_table(spark: SparkSession, path: str, schema=None, encoding: str = "UTF-8") -> DataFrame:

@@ -29,14 +29,20 @@ def start_search_stream(spark: SparkSession, log_source: str, catalog: DataFrame
                 .dropDuplicates(["request_id"]))
 
     def answer(batch: DataFrame, batch_id: int) -> None:
-        # The batch feeds several writes and size checks; keep it instead of re-reading the source.
-        batch = batch.persist()
+        # The batch and its hit lists feed several writes and size checks; they are kept until it is answered.
+        kept = []
+
+        def keep(df: DataFrame) -> DataFrame:
+            kept.append(df.persist())
+            return kept[-1]
+
         try:
-            pages, quarantined = result_pages(batch, catalog, store_hits=False)
+            pages, quarantined = result_pages(keep(batch), catalog, keep=keep)
             pages.write.mode("overwrite").parquet(batch_path(f"{out_dir}/pages", batch_id))
             quarantined.write.mode("overwrite").parquet(batch_path(f"{out_dir}/quarantine", batch_id))
         finally:
-            batch.unpersist()
+            for df in kept:
+                df.unpersist()
 
     return (requests.writeStream.foreachBatch(answer)
             .option("checkpointLocation", checkpoint_dir).start())

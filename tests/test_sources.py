@@ -6,10 +6,10 @@ import os
 import tempfile
 from collections import Counter
 
-from surveycat.operators.microdata import stack_microdata
 from surveycat.operators.search import row_at, search_catalog
+from surveycat.plans.microdata import combine_microdata, combine_respondent_files
+from surveycat.sources.documents import load_questionnaires
 from surveycat.sources.files import lines_from_files, list_files, read_csv_table
-from surveycat.sources.respondent import parse_respondent_lines
 
 
 def test_files_round_trip_through_line_tables(spark, sf001):
@@ -23,12 +23,36 @@ def test_files_round_trip_through_line_tables(spark, sf001):
             fh.write("\n".join(l for _, l in sorted(rows)) + "\n")
     listed = {r["file_name"] for r in list_files(spark, folder, r"[12]\.csv$").collect()}
     assert listed == {n for n in by_file if n.endswith("1.csv") or n.endswith("2.csv")}
-    read = lines_from_files(spark, folder)
-    got = Counter(tuple(r) for r in stack_microdata(parse_respondent_lines(read)).collect())
-    want = Counter(tuple(r) for r in stack_microdata(parse_respondent_lines(lines)).collect())
+    want = Counter(tuple(r) for r in combine_microdata(spark, sf001).collect())
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")  # so that files are split
+    try:
+        got = Counter(tuple(r) for r in combine_respondent_files(spark, folder).collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
     assert got == want
 
 
+def test_lines_keep_their_numbers_and_charset(spark):
+    folder = tempfile.mkdtemp(prefix="lines-")
+    with open(os.path.join(folder, "a.txt"), "wb") as fh:
+        fh.write("Größe\r\n\nlast".encode("latin-1"))
+    got = lines_from_files(spark, folder, "ISO-8859-1").orderBy("line_no").select("file_name", "line_no", "line").collect()
+    assert [tuple(r) for r in got] == [("a.txt", 1, "Größe"), ("a.txt", 2, ""), ("a.txt", 3, "last")]
+
+
+def test_questionnaires_are_decoded_or_reported(spark):
+    # Documents made up for this test; 0xFC is "ü" in Latin-1 and no valid UTF-8.
+    files = spark.createDataFrame([("a", b"\xfc"), ("b", b"\xfc"), ("c", "ü!".encode()), ("unlisted", b"x")], "path string, content binary")
+    manifest = spark.createDataFrame(
+        [(1, "a", "de", "Cycle 1", "latin1"), (2, "b", "de", "Cycle 1", None), (3, "c", "en", "Cycle 2", "utf-8"),
+         (4, "gone", "en", "Cycle 2", None), (5, None, None, None, None)],
+        "doc_id long, path string, language string, cycle string, charset string")
+    docs, missing = load_questionnaires(manifest, files)
+    assert {(r["doc_id"], r["html"], r["n_chars"]) for r in docs.collect()} == {(1, "ü", 1), (3, "ü!", 2)}
+    assert {(r["doc_id"], r["reason"]) for r in missing.collect()} == {(2, "undecodable"), (4, "no file"), (5, "no file")}
+
+
 def test_csv_table_dialect(spark):
     folder = tempfile.mkdtemp(prefix="csv-")
     path = os.path.join(folder, "patch.csv")
