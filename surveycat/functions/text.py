@@ -53,11 +53,6 @@ def null_if_in(col: Column, tokens: Iterable[str]) -> Column:
     return F.when(col.isin(tokens), F.lit(None).cast("string")).otherwise(col)
 
 
-def field_to_value(field: Column) -> Column:
-    """A respondent-file cell: empty and ``NA`` are null, everything else is data."""
-    return null_if_in(field, ["", "NA"])
-
-
 def strip_characters(col: Column, chars: str) -> Column:
     """Delete every occurrence of each character in ``chars``."""
     return F.translate(col, chars, "")
