@@ -35,9 +35,12 @@ def valid_intervals(changes: DataFrame) -> DataFrame:
 
     ``action`` is ``add`` or ``remove``; of changes at one time the removal
     counts.  ``valid_to`` is exclusive, and null while the entry stands.
-    Changes without entry or time are left out.
+    Changes without entry or time are left out.  Hosts are read in lower case;
+    paths keep theirs, as they do in ``url_keys``.
     """
-    dated = changes.filter("entry IS NOT NULL AND changed_at IS NOT NULL").withColumn("entry", F.lower(F.rtrim("entry", F.lit("/"))))
+    host = F.substring_index("entry", "/", 1)
+    entry = F.concat(F.lower(host), F.rtrim(F.substr("entry", F.length(host) + 1), F.lit("/")))
+    dated = changes.filter("entry IS NOT NULL AND changed_at IS NOT NULL").withColumn("entry", entry)
     later = Window.partitionBy("list", "entry").orderBy("changed_at", "action")
     return (dated.withColumn("valid_to", F.lead("changed_at").over(later)).filter("action = 'add'")
             .select("list", "entry", F.col("changed_at").alias("valid_from"), "valid_to")

@@ -99,6 +99,14 @@ def test_url_lists_follow_time(spark):
         assert [m["list"] for m in r["listed"]] == r["want"] and r["blocked"] == bool(r["want"]), r
 
 
+def test_url_lists_keep_the_case_of_paths(spark):
+    changes = spark.createDataFrame([("ads", "OK.example/Ads/Top/")], "list string, entry string").selectExpr(
+        "*", "'add' AS action", "timestamp'2025-01-01' AS changed_at")
+    pages = spark.createDataFrame([("http://ok.Example/Ads/Top/1", True), ("http://ok.example/ads/top/1", False)], "url string, want boolean")
+    got = url_lists.check_captures(pages.withColumn("fetched_at", F.to_timestamp(F.lit("2025-02-01"))), changes).collect()
+    assert [r["blocked"] for r in got] == [r["want"] for r in got] and len(got) == 2
+
+
 @pytest.mark.parametrize("most_contexts", [1, 1000])
 def test_repeated_strings(docs, rows, most_contexts):
     texts, size = [(t or "").encode() for _, t, *_ in rows], repeated_spans.LENGTH
