@@ -3,9 +3,9 @@
 Base kinds are ``email``, ``ip`` (four numbers up to 255), ``card`` (14 to 19
 digits whose Luhn sum is right) and ``phone`` (international, 10 to 15
 digits).  They are always reported.  Further kinds are reported from a score of
-``LEAST_SCORE``: ``iban`` (right modulo 97) and ``ssn`` (a US number, which has
-no check digit and so needs a word such as "ssn" near it).  Matches of one
-kind never overlap; a match that fails its check is dropped.
+``LEAST_SCORE``: ``iban`` (as long as its country's are, and right modulo 97) and
+``ssn`` (a US number, which has no check digit and so needs a word such as "ssn"
+near it).  Matches of one kind never overlap; a match that fails its check is dropped.
 
 Every span has a score: what its kind starts with, plus ``CONTEXT_SCORE`` when
 one of the kind's words stands within ``NEAR`` characters.  A null or empty
@@ -40,6 +40,15 @@ _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b")
+#: Characters of an IBAN by country, spaces left out.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+_WHOLE_IBAN = {country: re.compile(rf"(?: ?[A-Z0-9]){{{length}}}\b")
+               for length, countries in IBAN_LENGTHS.items() for country in countries.split()}
 _SSN = re.compile(r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])")
 _DIGIT = re.compile("[0-9]")
 
@@ -69,6 +78,20 @@ def emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", max(done, at + 1))
 
 
+def ibans(text: str) -> Iterator[tuple[int, int]]:
+    """Spans of IBANs.  Words and numbers after one can look like more of it, so its country's length ends it.
+
+    Codes of other countries are taken as far as they go.  After a code that fails, the search goes on within it.
+    """
+    at = 0
+    while m := _IBAN.search(text, at):
+        whole = _WHOLE_IBAN[m[0][:2]].match(text, *m.span()) if m[0][:2] in _WHOLE_IBAN else m
+        at = m.start() + 1
+        if whole and mod97(whole[0].replace(" ", "")):
+            yield whole.span()
+            at = whole.end()
+
+
 def find_spans(text: str) -> list[tuple[int, int, int, float]]:
     """``start, end, kind's place in KINDS, score`` of all spans, in this order; ends are exclusive."""
     found = [("email", *span) for span in emails(text)] if "@" in text else []
@@ -83,7 +106,7 @@ def find_spans(text: str) -> list[tuple[int, int, int, float]]:
         for m in _PHONE.finditer(text):
             if 10 <= len(_DIGIT.findall(m[0])) <= 15:
                 found.append(("phone", *m.span()))
-        found += [("iban", *m.span()) for m in _IBAN.finditer(text) if mod97(m[0].replace(" ", ""))]
+        found += [("iban", *span) for span in ibans(text)]
         found += [("ssn", *m.span()) for m in _SSN.finditer(text)]
     spans = []
     for kind, start, end in found:

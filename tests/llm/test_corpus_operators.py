@@ -140,6 +140,14 @@ def test_personal_data(docs, empty):
     assert personal_data.find_personal_data(empty).count() == 0
 
 
+@pytest.mark.parametrize("text, want", [  # all made up
+    ("ES91 2100 0418 4502 0005 1332 BIC CAIXESBB", ["ES91 2100 0418 4502 0005 1332"]),
+    ("BE68 5390 0754 7034 AT61 1904 3002 3457 3201 2025", ["BE68 5390 0754 7034", "AT61 1904 3002 3457 3201"]),
+    ("NR12 3456 7890 BE68539007547034 EUR", ["BE68539007547034"]), ("BE68 5390 0754 7035 EUR", []), ("BE68539007547034EUR", [])])
+def test_ibans_end_where_their_country_says(text, want):
+    assert [text[a:b] for a, b in personal_data.ibans(text)] == want
+
+
 def test_near_groups(docs, empty, rows):
     prints = [simhash.fingerprint(t or "") for _, t, *_ in rows]
     root = list(range(len(rows)))
