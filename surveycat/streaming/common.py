@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 #: A batch takes at most so many new files, so that a long backlog is worked off in parts.
 FILES_PER_BATCH = 1000
+#: Files count as new whatever their time stamp; by default Spark passes over those a week older than the newest.
+MAX_FILE_AGE = "365000d"
 
 
 def parquet_stream(spark: SparkSession, source: str, schema, max_files: int | None = FILES_PER_BATCH) -> DataFrame:
@@ -17,7 +19,7 @@ def parquet_stream(spark: SparkSession, source: str, schema, max_files: int | No
     New files in the folder become new micro-batches; ``max_files`` bounds how
     many files one batch takes.
     """
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     if source.endswith(".parquet") and not os.path.isdir(source):
