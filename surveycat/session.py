@@ -17,7 +17,9 @@ import tempfile
 import uuid
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 OUTPUT_DIR_KEY = "surveycat.output.dir"
 
@@ -70,9 +72,39 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{output_root(spark)}/{name}/run-{uuid.uuid4().hex[:12]}"
 
 
-def stream_dir(spark: SparkSession, name: str, source: str) -> str:
-    """The folder of a streaming job over ``source``: the same in every call, so a stopped job goes on where it was."""
-    return f"{output_root(spark)}/{name}/source-{hashlib.sha256(source.encode()).hexdigest()[:16]}"
+def stream_dir(spark: SparkSession, name: str, source: str, *tables: str) -> str:
+    """The folder of a streaming job over ``source``: the same in every call, so a stopped job goes on where it was.
+
+    If a file of ``source`` that was there in an earlier call has changed or is
+    gone, or if any file of ``tables`` is another one now, what the job has stored
+    no longer holds, and it gets a new folder.  Files count as changed by size
+    and modification time.
+    """
+    home = f"{output_root(spark)}/{name}/source-{hashlib.sha256(source.encode()).hexdigest()[:16]}"
+    added, fixed = _files(spark, source), {f for t in tables for f in _files(spark, t)}
+    try:
+        noted = spark.read.schema(_NOTED).parquet(f"{home}/inputs")
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        noted = spark.createDataFrame([], _NOTED)
+    run = noted.agg(F.max("run")).first()[0] or 0
+    known = {(r["path"], r["modified"], r["size"]): r["fixed"] for r in noted.filter(F.col("run") == run).collect()}
+    if not run or {f for f, static in known.items() if static} != fixed or not known.keys() <= added | fixed:
+        run, known = run + 1, {}
+    new = [(run, *f, f in fixed) for f in sorted((added | fixed) - known.keys())]
+    if new:
+        spark.createDataFrame(new, _NOTED).coalesce(1).write.mode("append").parquet(f"{home}/inputs")
+    return f"{home}/run-{run}"
+
+
+_NOTED = "run long, path string, modified long, size long, fixed boolean"
+
+
+def _files(spark: SparkSession, path: str) -> set[tuple[str, int, int]]:
+    """Path, modification time and size of the files at ``path``; their contents are not read."""
+    files = spark.read.format("binaryFile").load(path)
+    return {tuple(r) for r in files.select("path", F.unix_micros("modificationTime"), "length").collect()}
 
 
 def table_path(base_dir: str, name: str) -> str:

@@ -53,9 +53,14 @@ def ingested_cells(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def microdata_incremental_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Ingest what is new in the stored line table as a stream and return everything ingested so far."""
+    """Ingest what is new in the stored line table as a stream and return everything ingested so far.
+
+    If ingested files have changed or are gone, the whole table is ingested anew.
+    """
     source = table_path(base_dir, "response_lines")
-    run = stream_dir(spark, "microdata_ingest", source)
-    query = start_ingest(spark, source, f"{run}/out", f"{run}/checkpoint")
-    run_to_end(query)
+    run = None
+    # Asking again notes files that came meanwhile, and shows whether one changed.
+    while run != (current := stream_dir(spark, "microdata_ingest", source)):
+        run = current
+        run_to_end(start_ingest(spark, source, f"{run}/out", f"{run}/checkpoint"))
     return ingested_cells(spark, f"{run}/out")

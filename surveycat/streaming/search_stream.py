@@ -53,10 +53,15 @@ def served_pages(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def search_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Serve what is new in the search log as a stream and return every page written so far."""
+    """Serve what is new in the search log as a stream and return every page written so far.
+
+    If the catalog or log files already served have changed, the whole log is served anew.
+    """
     source = table_path(base_dir, "search_log")
-    run = stream_dir(spark, "search_stream", source)
-    catalog = read_table(spark, base_dir, "var_catalog")
-    query = start_search_stream(spark, source, catalog, f"{run}/out", f"{run}/checkpoint")
-    run_to_end(query)
+    run = None
+    # Asking again notes files that came meanwhile, and shows whether one changed.
+    while run != (current := stream_dir(spark, "search_stream", source, table_path(base_dir, "var_catalog"))):
+        run = current
+        catalog = read_table(spark, base_dir, "var_catalog")
+        run_to_end(start_search_stream(spark, source, catalog, f"{run}/out", f"{run}/checkpoint"))
     return served_pages(spark, f"{run}/out")
