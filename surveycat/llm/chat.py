@@ -4,7 +4,9 @@ A record is a JSON object.  Its nested field paths, without values and types,
 are hashed to a fingerprint, and the fingerprint picks the mapping that turns
 the record into ``role`` and ``text`` pairs.  ``LAYOUTS`` declares each mapping
 with the paths it is for; callers may pass more.  A record that is no JSON or
-has an unknown layout keeps its row, with null turns.
+has an unknown layout keeps its row, with null turns.  One that is JSON but
+larger than a variant can be (128 MiB) is an error, so that no text goes missing
+unnoticed.
 
 A turn is written as ``<|im_start|>role``, a line feed, the text, ``<|im_end|>``
 and a line feed.  What looks like a control string inside a role or text (also
@@ -28,6 +30,7 @@ from surveycat.llm.columns import drop_names
 START, STOP = "<|im_start|>", "<|im_end|>"
 _CONTROL = r"(?=\||/?s>|</?SYS>>|/?INST\])"
 TURNS = "array<struct<role:string,text:string>>"
+PARSED_LENGTH = 20_000_000
 
 
 def _pair(role: str, field: str) -> str:
@@ -57,6 +60,19 @@ LAYOUTS = {
 }
 
 
+def parse_record(text: Column) -> Column:
+    """JSON text as a variant, null if it is no JSON.
+
+    ``try_parse_json`` is also null for strings of more than ``PARSED_LENGTH``
+    characters, so longer records are read once more without that limit.
+    """
+    options = {"maxStringLen": str(2**31 - 1), "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    whole = F.from_json(text, "variant", options)
+    oversized = F.from_json(text, "map<string,string>", options).isNotNull()
+    error = F.raise_error(F.lit("A chat record is larger than a variant can be")).cast("variant")
+    return F.coalesce(F.try_parse_json(text), F.when(F.length(text) > PARSED_LENGTH, F.coalesce(whole, F.when(oversized, error))))
+
+
 def field_paths(record: Column) -> Column:
     """The nested field names of a variant, sorted, such as ``OBJECT<messages: ARRAY<OBJECT<content, role>>>``."""
     kinds = r"STRING|VOID|BOOLEAN|BIGINT|DOUBLE|FLOAT|DECIMAL\(\d+,\d+\)|DATE|TIMESTAMP|TIMESTAMP_NTZ|BINARY|VARIANT"
@@ -69,7 +85,7 @@ def to_turns(records: DataFrame, record_col: str = "record", layouts: Mapping[st
     ``record_col`` holds JSON text and is dropped; columns with the new names are replaced.
     """
     rest = [c for c in drop_names(records, ["layout", "turns", record_col]).columns]
-    parsed = records.select(*[f"`{c}`" for c in rest], F.try_parse_json(F.col(record_col)).alias("record"))
+    parsed = records.select(*[f"`{c}`" for c in rest], parse_record(F.col(record_col)).alias("record"))
     known = parsed.withColumn("layout", F.when(F.col("record").isNotNull(), F.xxhash64(field_paths(F.col("record")))))
     turns = F.lit(None).cast(TURNS)
     for paths, mapping in layouts.items():

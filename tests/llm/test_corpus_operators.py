@@ -215,3 +215,11 @@ def test_chat_layouts_and_round_trip(spark):
     assert got[1] == ([("user", said), ("assistant", "")], "")
     assert got[2] == ([("user", "p"), ("assistant", "r")], "r") and got[3] == ([("user", "i\n\nn"), ("assistant", "o")], "o")
     assert got[4] == ([], "") and all(got[k][0] is None for k in (5, 6, 7))
+
+
+def test_chat_keeps_very_long_messages(spark):
+    # Made-up records: one long message, and as long a text that is no JSON.
+    long = F.repeat(F.lit("a"), 20_000_100)
+    record = F.when(F.col("id") == 0, F.concat(F.lit('{"prompt": "p", "response": "'), long, F.lit('"}'))).otherwise(long)
+    got = chat.to_turns(spark.range(2).withColumn("record", record)).select("id", F.transform("turns", lambda t: F.length(t["text"])))
+    assert {r[0]: r[1] for r in got.collect()} == {0: [1, 20_000_100], 1: None}
