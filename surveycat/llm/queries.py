@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surveycat.llm import bpe, exact_dedup, mixing, personal_data, quality, repeated_spans, simhash, token_files
+from surveycat.llm import (bpe, exact_dedup, fill_middle, mixing, ngram_classifier, personal_data, quality, repeated_spans, simhash,
+                           token_files)
 from surveycat.session import new_run_dir
 from surveycat.sources.tables import read_table
 
@@ -85,3 +86,22 @@ def quality_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
     trees = quality.fit_quality(docs, read_table(spark, base_dir, "labels"))
     return quality.judge(docs, trees).drop("text")
+
+
+def middles_moved(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rearrange every document for fill-in-the-middle and rebuild its text from the result; digests of both."""
+    out = fill_middle.fill_in_middle(read_table(spark, base_dir, "documents").select("doc_id", "text"))
+    return out.select("doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+                      F.sha2("arranged", 256).alias("output_sha256"),
+                      F.sha2(fill_middle.restore(F.col("arranged"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How likely every document is of good quality, learnt from four fifths of the labels."""
+    def held_out(doc_id: str) -> Column:
+        return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 5 == 0, F.lit(False))
+
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, base_dir, "labels").filter(~held_out("doc_id"))
+    scored = ngram_classifier.score_texts(docs, ngram_classifier.fit_classifier(docs, labels, "quality"))
+    return scored.select("doc_id", held_out("doc_id").alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
