@@ -27,22 +27,24 @@ def list_files(spark: SparkSession, directory: str, pattern: str) -> DataFrame:
             .select("path", "file_name", "modified", "size"))
 
 
-def lines_from_files(spark: SparkSession, paths, encoding: str = "UTF-8") -> DataFrame:
+def lines_from_files(spark: SparkSession, paths, encoding: str = "UTF-8", names: str = "*", keep_returns: bool = False) -> DataFrame:
     """Read text files as a line table ``file_name, modified, line_no, line``.
 
+    Only files whose name matches the glob pattern ``names`` are read.
     Line numbers are 1-based; a final line break does not add an empty line,
-    and a carriage return before a line break is removed.  ``encoding`` must
-    write a line break as ASCII does.
+    and a carriage return before a line break is removed unless ``keep_returns``.
+    ``encoding`` must write a line break as ASCII does.
 
     Spark splits large files over many tasks.  The lines are stored first, so
     that counting each split's lines and numbering them see the same splits.
     """
     line = F.col("value") if encoding.upper() in ("UTF-8", "UTF8") else F.decode(F.col("value").cast("binary"), encoding)
+    line = line if keep_returns else F.regexp_replace(line, r"\r\z", "")
     path = new_run_dir(spark, "text_lines")
-    (spark.read.text(paths, lineSep="\n").select(
+    (spark.read.text(paths, lineSep="\n", pathGlobFilter=names).select(
         F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_block_start").alias("_start"),
         F.monotonically_increasing_id().alias("_row"), F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_modification_time").alias("modified"), F.regexp_replace(line, r"\r\z", "").alias("line"))
+        F.col("_metadata.file_modification_time").alias("modified"), line.alias("line"))
      .write.parquet(path))
     stored = spark.read.parquet(path)
     earlier = Window.partitionBy("_path").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
@@ -65,10 +67,3 @@ def read_csv_table(spark: SparkSession, path: str, schema=None, encoding: str =
         reader = reader.schema(schema)
     df = reader.csv(path)
     return df.select(*[F.when(F.col(f"`{c}`") != "NA", F.col(f"`{c}`")).alias(c) for c in df.columns])
-
-
-def scan_delimited(spark: SparkSession, paths):
-    """Parse respondent files from storage (``lines_from_files`` + the line parser)."""
-    from surveycat.sources.respondent import parse_respondent_lines
-
-    return parse_respondent_lines(lines_from_files(spark, paths))

@@ -32,6 +32,7 @@ class CycleFiles:
 DEFAULT_CYCLES = (CycleFiles(1, "1.csv", ","), CycleFiles(2, "2.csv", ";"))
 
 COUNTRY_COLUMN = "CNTRYID"
+RESPONDENT_COLUMN = "SEQID"
 
 
 def _cycle_of(file_name: Column, cycles) -> tuple[Column, Column]:
@@ -122,23 +123,28 @@ def parse_respondent_lines(lines: DataFrame, cycles=DEFAULT_CYCLES, headers: Dat
     data = (selected.filter((F.col("line_no") > 1) & (F.col("line") != ""))
             .select("cycle", "file_name", "line_no", raw_fields(F.col("line"), F.col("sep"), cycles).alias("fields")))
     joined = attach_headers(data, file_headers(selected, cycles) if headers is None else headers)
-    idx = F.array_position(F.col("names"), F.lit(COUNTRY_COLUMN)).cast("int")
-    raw_country = cell_value(F.when(idx > 0, F.try_element_at(F.col("fields"), idx)))
+    raw_country = named_cell(COUNTRY_COLUMN)
     number = raw_country.try_cast("double")
     country = F.when(number == F.floor(number), number.try_cast("bigint"))
     return joined.withColumn("country", country)
 
 
-def respondent_cells(parsed: DataFrame) -> DataFrame:
+def named_cell(name: str) -> Column:
+    """The cell of a parsed line in the column ``name``; null if its file has no such column."""
+    at = F.array_position(F.col("names"), F.lit(name)).cast("int")
+    return cell_value(F.when(at > 0, F.try_element_at(F.col("fields"), at)))
+
+
+def respondent_cells(parsed: DataFrame, carried=()) -> DataFrame:
     """Long form of parsed lines: one row per non-null cell.
 
-    Columns ``cycle, file_name, line_no, country, variable, value``.  Cells
+    Columns ``cycle, file_name, line_no, country, variable, value`` and ``carried``.  Cells
     beyond the header are dropped and missing trailing cells are null.
     """
     pairs = F.arrays_zip(F.col("names").alias("variable"), F.col("fields").alias("raw"))
     # ``inline_outer`` keeps Spark from inferring a size filter that would re-run the split.
-    exploded = parsed.select("cycle", "file_name", "line_no", "country", F.inline_outer(pairs))
-    return (exploded.select("cycle", "file_name", "line_no", "country", "variable", cell_value(F.col("raw")).alias("value"))
+    exploded = parsed.select("cycle", "file_name", "line_no", "country", *carried, F.inline_outer(pairs))
+    return (exploded.select("cycle", "file_name", "line_no", "country", *carried, "variable", cell_value(F.col("raw")).alias("value"))
             .filter(F.col("variable").isNotNull() & F.col("value").isNotNull()))
 
 

@@ -7,7 +7,7 @@ import tempfile
 from collections import Counter
 
 from surveycat.operators.search import row_at, search_catalog
-from surveycat.plans.microdata import combine_microdata, combine_respondent_files
+from surveycat.plans.microdata import combine_microdata, stack_respondent_folder
 from surveycat.sources.documents import load_questionnaires
 from surveycat.sources.files import lines_from_files, list_files, read_csv_table
 
@@ -23,11 +23,13 @@ def test_files_round_trip_through_line_tables(spark, sf001):
             fh.write("\n".join(l for _, l in sorted(rows)) + "\n")
     listed = {r["file_name"] for r in list_files(spark, folder, r"[12]\.csv$").collect()}
     assert listed == {n for n in by_file if n.endswith("1.csv") or n.endswith("2.csv")}
-    want = Counter(tuple(r) for r in combine_microdata(spark, sf001).collect())
+    cells = combine_microdata(spark, sf001).collect()
+    respondent = {(r["file_name"], r["line_no"]): r["value"] for r in cells if r["variable"] == "SEQID"}
+    want = Counter((r["cycle"], r["file_name"], respondent.get((r["file_name"], r["line_no"])), r["variable"], r["value"]) for r in cells)
     usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")  # so that files are split
     try:
-        got = Counter(tuple(r) for r in combine_respondent_files(spark, folder).collect())
+        got = Counter(tuple(r) for r in stack_respondent_folder(spark, folder).collect())
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
     assert got == want
