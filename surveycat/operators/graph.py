@@ -74,3 +74,63 @@ def follow_pointers(df: DataFrame, id_col: str, ptr_col: str, val_col: str) -> D
         state = _cut(step)
         still_open, rounds = state.filter("ptr IS NOT NULL").count(), rounds + 1
     return state.select(F.col("id").alias(id_col), F.col("val").alias(val_col))
+
+
+def _without_ends(edges: DataFrame) -> DataFrame:
+    """Drop edges from nodes that nothing leads to, and to nodes that lead nowhere, until none is left."""
+    size = None
+    while (now := edges.count()) != size:
+        size = now
+        reached, leading = edges.select(F.col("dst").alias("src")).distinct(), edges.select(F.col("src").alias("dst")).distinct()
+        edges = _cut(edges.join(reached, "src", "left_semi").join(leading, "dst", "left_semi"))
+    return edges
+
+
+def _smallest_reaching(edges: DataFrame) -> DataFrame:
+    """For each node, the smallest node that leads to it, itself included: ``node, mark``."""
+    marks = _cut(edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct().withColumn("mark", F.col("node")))
+    seen = None
+    while (state := marks.agg(F.sum(F.hash("node", "mark").cast("long"))).first()) != seen:
+        seen = state
+        passed = edges.join(marks.withColumnRenamed("node", "src"), "src").select(F.col("dst").alias("node"), "mark")
+        marks = _cut(marks.unionByName(passed).groupBy("node").agg(F.min("mark").alias("mark")))
+    return marks
+
+
+def loops(edges: DataFrame) -> DataFrame:
+    """Nodes that lead to each other, directly or through others: ``node, loop`` (its smallest node).
+
+    ``edges`` has ``src, dst``.  Each round marks every node with the smallest one that leads to it.
+    Nodes that lead back to their mark are in a loop with it; the search goes on among the others of each mark.
+    Rounds follow the length of paths, not the number of nodes.
+    """
+    left = _cut(edges.filter("src != dst").select("src", "dst").distinct())
+    found = left.select(F.col("src").alias("node"), F.col("src").alias("loop")).limit(0)
+    while not (left := _without_ends(left)).isEmpty():
+        marks = _smallest_reaching(left)
+        inside = _cut(left.join(marks.select(F.col("node").alias("src"), "mark"), "src")
+                      .join(marks.select(F.col("node").alias("dst"), F.col("mark").alias("same")), "dst").filter("mark = same").drop("same"))
+        members, size = _cut(marks.filter("node = mark").select("node")), None
+        while (now := members.count()) != size:
+            size = now
+            leading = inside.join(members.withColumnRenamed("node", "dst"), "dst", "left_semi").select(F.col("src").alias("node"))
+            members = _cut(members.unionByName(leading).distinct())
+        looped = members.join(marks, "node").select("node", F.col("mark").alias("loop"))
+        real = looped.groupBy("loop").agg(F.count("*").alias("n")).filter("n > 1").select("loop")
+        found = _cut(found.unionByName(looped.join(real, "loop", "left_semi").select("node", "loop")))
+        left = _cut(inside.join(members.withColumnRenamed("node", "src"), "src", "left_anti")
+                    .join(members.withColumnRenamed("node", "dst"), "dst", "left_anti").select("src", "dst"))
+    return found
+
+
+def longest_paths(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """For each node, the most edges on any path that ends at it: ``node, depth``.
+
+    The edges must not form loops.  There is one round for each level.
+    """
+    depths, seen = _cut(nodes.select("node").distinct().withColumn("depth", F.lit(0))), None
+    while (state := depths.agg(F.sum("depth")).first()) != seen:
+        seen = state
+        deeper = edges.join(depths.withColumnRenamed("node", "src"), "src").select(F.col("dst").alias("node"), (F.col("depth") + 1).alias("depth"))
+        depths = _cut(depths.unionByName(deeper).groupBy("node").agg(F.max("depth").alias("depth")))
+    return depths

@@ -8,11 +8,9 @@ from pyspark.sql import functions as F
 from surveycat.columns import CYCLE_1, CYCLE_2
 from surveycat.operators.similar import similar_sets, words
 from surveycat.session import checkpointed
-from surveycat.sources.respondent import COUNTRY_COLUMN, RESPONDENT_COLUMN, respondent_cells
+from surveycat.sources.respondent import ID_COLUMNS, respondent_cells
 
 LEAST_SIMILARITY = 0.8
-# Columns that identify respondents instead of holding answers.
-ID_COLUMNS = (COUNTRY_COLUMN, RESPONDENT_COLUMN)
 NUMBER = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 

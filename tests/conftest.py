@@ -36,3 +36,9 @@ def sf001(data_root) -> str:
 @pytest.fixture(scope="session")
 def sf01(data_root) -> str:
     return os.path.join(data_root, "sf0.01")
+
+
+@pytest.fixture(scope="session", params=["sf0.001", "odd"])
+def folder(data_root, request) -> str:
+    """Input tables as they usually are, and with nulls, repeated rows and repeated keys."""
+    return os.path.join(data_root, request.param)

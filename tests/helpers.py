@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import csv
 import math
-from collections import Counter
+import os
+import re
+from collections import Counter, defaultdict
 
 
 def _norm(v):
@@ -38,3 +41,43 @@ def diff(a, b, limit=5):
     only_a = list((a - b).items())[:limit]
     only_b = list((b - a).items())[:limit]
     return f"only in spark: {only_a}\nonly in reference: {only_b}"
+
+
+def table(spark, folder, name):
+    """The rows of a stored table."""
+    return spark.read.parquet(os.path.join(folder, f"{name}.parquet")).collect()
+
+
+def respondents(spark, folder):
+    """Cycle, file, line number, country and filled cells of each data line, and all header names by cycle."""
+    files, headers, lines = defaultdict(list), defaultdict(set), []
+    for r in table(spark, folder, "response_lines"):
+        if r["file_name"].endswith(("1.csv", "2.csv")):
+            files[r["file_name"]].append((r["line_no"], r["line"]))
+    for name, rows in files.items():
+        cycle, rows = int(name[-5]), sorted(rows)
+        cut = {n: next(csv.reader([line], delimiter=",;"[cycle - 1]), []) for n, line in rows}
+        header = cut[1]
+        headers[cycle].update(header)
+        for n, line in rows:
+            if n == 1 or line == "":
+                continue
+            cells = {}
+            for column, value in zip(header, cut[n], strict=False):
+                if column not in cells:
+                    cells[column] = value
+            cells = {k: v for k, v in cells.items() if v not in ("", "NA")}
+            code = cells.get("CNTRYID", "")
+            country = int(float(code)) if re.fullmatch(r"[0-9]+(\.0*)?", code) else None
+            lines.append((cycle, name, n, country, cells))
+    return lines, headers
+
+
+def distance(a, b):
+    """The least number of characters to insert, delete or replace."""
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        row, before = [i], row
+        for j, y in enumerate(b, 1):
+            row.append(min(before[j] + 1, row[-1] + 1, before[j - 1] + (x != y)))
+    return row[-1]

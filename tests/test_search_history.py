@@ -7,19 +7,11 @@ import re
 from collections import defaultdict
 from datetime import datetime, timedelta
 
-import pytest
-from pyspark.sql import functions as F
-
 from surveycat.columns import SEARCH_COLUMNS
 from surveycat.operators import search_history as history
 from surveycat.plans import search
 
-from test_trends import distance
-
-
-@pytest.fixture(scope="module", params=["sf0.001", "odd"])
-def folder(data_root, request):
-    return os.path.join(data_root, request.param)
+from helpers import distance
 
 
 def table(spark, folder, name):

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import csv
-import os
 import re
 from collections import Counter, defaultdict
 
@@ -13,41 +11,9 @@ from pyspark.sql import functions as F
 from surveycat.operators.similar import near_spellings, similar_sets
 from surveycat.plans import countries, microdata, questionnaires, trends
 
-regex = pytest.importorskip("regex")
-
+from helpers import distance, respondents, table
 
-def table(spark, folder, name):
-    return spark.read.parquet(os.path.join(folder, f"{name}.parquet")).collect()
-
-
-@pytest.fixture(scope="module", params=["sf0.001", "odd"])
-def folder(data_root, request):
-    return os.path.join(data_root, request.param)
-
-
-def respondents(spark, folder):
-    """Cycle, file, line number, country and filled cells of each data line, and all header names by cycle."""
-    files, headers, lines = defaultdict(list), defaultdict(set), []
-    for r in table(spark, folder, "response_lines"):
-        if r["file_name"].endswith(("1.csv", "2.csv")):
-            files[r["file_name"]].append((r["line_no"], r["line"]))
-    for name, rows in files.items():
-        cycle, rows = int(name[-5]), sorted(rows)
-        cut = {n: next(csv.reader([line], delimiter=",;"[cycle - 1]), []) for n, line in rows}
-        header = cut[1]
-        headers[cycle].update(header)
-        for n, line in rows:
-            if n == 1 or line == "":
-                continue
-            cells = {}
-            for column, value in zip(header, cut[n], strict=False):
-                if column not in cells:
-                    cells[column] = value
-            cells = {k: v for k, v in cells.items() if v not in ("", "NA")}
-            code = cells.get("CNTRYID", "")
-            country = int(float(code)) if re.fullmatch(r"[0-9]+(\.0*)?", code) else None
-            lines.append((cycle, name, n, country, cells))
-    return lines, headers
+regex = pytest.importorskip("regex")
 
 
 def word_set(text):
@@ -129,15 +95,6 @@ def test_answer_options_by_country(spark, folder):
     assert {tuple(r) for r in got} == want and len(got) == len(want) > 0
 
 
-def distance(a, b):
-    row = list(range(len(b) + 1))
-    for i, x in enumerate(a, 1):
-        row, before = [i], row
-        for j, y in enumerate(b, 1):
-            row.append(min(before[j] + 1, row[-1] + 1, before[j - 1] + (x != y)))
-    return row[-1]
-
-
 def test_near_spellings(spark):
     known = ["", "a", "ab", "abc", "häuser", "haus", "maus", "question", "questions", "quest", "abcabcabc"]
     asked = ["", "b", "cab", "haeuser", "hauser", "uas", "qestion", "quesstionss", "tsequion", "bcabcab", "xxabcabcabc"]
