@@ -40,6 +40,14 @@ def drop_names(df: DataFrame, names: Iterable[str]) -> DataFrame:
     return df.select(*[f"`{c}`" for c in df.columns if c.lower() not in taken])
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with ``_`` added while ``df`` has a column of that name."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def add_text_columns(df: DataFrame, text_col: str, fields: str, compute: Callable[[pa.Array], list[pa.Array]]) -> DataFrame:
     """``df`` with the columns ``fields`` (a DDL list) that ``compute`` makes from its texts.
 

@@ -105,7 +105,7 @@ def support_vectors(features: list[np.ndarray], label: np.ndarray, ratio: np.nda
     Each text has one dual variable between 0 and ``MOST_WEIGHT`` (scaled so that both
     classes weigh the same); a step solves for it exactly while the others stay.
     """
-    values = [ratio[f] / np.sqrt((ratio[f] ** 2).sum() + 1) for f in features]
+    values = [(ratio[f] / np.sqrt((ratio[f] ** 2).sum() + 1)).astype(np.float32) for f in features]
     sign = np.where(label > 0, 1.0, -1.0)
     most = MOST_WEIGHT * len(label) / (2 * np.maximum(np.where(label > 0, label.sum(), (1 - label).sum()), 1))
     curve = np.array([(v * v).sum() + 1 for v in values])  # the bias is a feature that every text has
@@ -172,8 +172,9 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, label_col: str, sample: i
         yield pa.RecordBatch.from_arrays([pa.array(label, pa.int32()), pa.array(feature, pa.int32()), pa.array(counts[label, feature])],
                                          names=["label", "feature", "texts"])
 
-    # Every task counts its own texts first; the sums are two rows a feature at most.
-    sums = (map_arrow(texts.join(known, "id").select("text", "label"), counted, "label int, feature int, texts long")
+    # Labels grow with the documents, so they are never broadcast.  Every task counts its own
+    # texts first; the sums are two rows a feature at most.
+    sums = (map_arrow(texts.join(known.hint("merge"), "id").select("text", "label"), counted, "label int, feature int, texts long")
             .groupBy("label", "feature").agg(F.sum("texts").alias("texts")).toPandas())
     counts = np.zeros((2, BUCKETS))
     counts[sums["label"], sums["feature"]] = sums["texts"]
@@ -184,7 +185,7 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, label_col: str, sample: i
     chosen = known.orderBy(F.xxhash64("id"), "id").limit(sample)
     rows = (add_text_columns(texts.join(F.broadcast(chosen), "id"), "text", "features binary", listed)
             .select("id", "features", "label").limit(sample).toPandas().sort_values(["id", "features"]))
-    return fit([np.frombuffer(f, "<u2").astype(np.int64) for f in rows["features"]], rows["label"].to_numpy(float), log_ratios(counts))
+    return fit([np.frombuffer(f, "<u2") for f in rows["features"]], rows["label"].to_numpy(float), log_ratios(counts))
 
 
 def score_texts(docs: DataFrame, classifier: TextClassifier, text_col: str = "text") -> DataFrame:
