@@ -29,6 +29,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -43,6 +44,8 @@ STRIDE = 512
 END_ID = 1
 #: A file is closed once it has this many tokens.
 FILE_TOKENS = 1 << 23
+#: Where a space changes no ids, as the model splits there anyway.  ``word,`` and ``word`` then are one piece to remember.
+BEFORE_MARK = r"([A-Za-z])([.,;:!?#*$%&)\]])"
 #: So many distinct pieces of text are encoded in one call.
 JOINED = 100
 
@@ -153,7 +156,7 @@ def write_token_files(docs: DataFrame, path: str, model_file: str, id_col: str =
                       end_id: int = END_ID, file_tokens: int = FILE_TOKENS) -> None:
     """Encode every whole text and write the files to ``path``, a folder that must not exist.
 
-    The model must split texts at white space first.  The driver reads
+    The model must first split texts at white space, and letters from punctuation.  The driver reads
     ``model_file``.  A null text counts as empty; an empty table gives no file
     with documents.
     """
@@ -169,7 +172,7 @@ def write_token_files(docs: DataFrame, path: str, model_file: str, id_col: str =
             return pa.RecordBatch.from_arrays([pa.array([pack(partition, number, doc_ids, ids)], pa.binary())], ["data"])
 
         for part in text_slices(batches, "text"):
-            lists = _word_ids(source)(part["text"].cast(pa.string()))
+            lists = _word_ids(source)(pc.replace_substring_regex(part["text"].cast(pa.string()), BEFORE_MARK, r"\1 \2"))
             flat, ends = lists.values.to_numpy().view(np.uint32), lists.offsets.to_numpy()
             for k, doc_id in enumerate(part["id"].to_pylist()):
                 doc_ids.append(doc_id)
