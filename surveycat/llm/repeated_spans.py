@@ -20,6 +20,10 @@ about 80 bytes.
    An anchor with more than ``MOST_CONTEXTS`` contexts is not sorted in one
    task; Spark counts its strings one by one instead.
 
+In a stretch that repeats a few bytes over and over, every place would be an
+anchor.  There only as many strings differ as the stretch repeats bytes, so it is first
+shortened by whole repeats to a length that still holds each of them twice.
+
 A null text counts as empty, and an empty table gives no rows.  Rows are told
 apart by id and text, so repeated rows repeat each other.
 """
@@ -42,6 +46,8 @@ from surveycat.sources.sizing import bounded_broadcast
 LENGTH = 200
 KEY = 48
 REACH = LENGTH - KEY
+#: Stretches that repeat up to this many bytes are shortened.
+PERIOD = 64
 MOST_CONTEXTS = 200_000
 #: Bits of the filters that are sent to all tasks (8 MB).
 FILTER_BITS = 1 << 26
@@ -73,6 +79,48 @@ def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return place, np.concatenate(keys)[first]
 
 
+def _equal_from_start(a: np.ndarray, b: np.ndarray) -> int:
+    """How many bytes two arrays share from their start."""
+    at, step, size = 0, 256, min(len(a), len(b))
+    while at < size:
+        same = a[at:min(at + step, size)] == b[at:min(at + step, size)]
+        if not same.all():
+            return at + int(same.argmin())
+        at, step = at + len(same), 2 * step
+    return size
+
+
+def shorten(text: bytes) -> tuple[bytes, list[tuple[int, int]]]:
+    """The text with long stretches that repeat up to ``PERIOD`` bytes shortened, and the cuts.
+
+    A cut is a place in the shortened text and the number of bytes missing there.  Both
+    texts have the same strings of ``LENGTH`` bytes, and the same ones occur more than once.
+    """
+    data, parts, cuts, done, size, at = np.frombuffer(text, np.uint8), [], [], 0, 0, 0
+    while at + 2 * PERIOD <= len(text):
+        again = text.find(text[at:at + PERIOD], at + 1, at + 2 * PERIOD)
+        if again < 0:
+            at += PERIOD
+            continue
+        period = again - at
+        start = at - _equal_from_start(data[done:at][::-1], data[done + period:at + period][::-1])
+        stop = again + _equal_from_start(data[at:], data[again:])
+        extra = (stop - start - LENGTH - 2 * period) // period * period
+        if extra > 0:
+            cut = start + LENGTH
+            parts.append(text[done:cut])
+            size += cut - done
+            cuts.append((size, extra))
+            done = cut + extra
+        at = max(at + PERIOD, stop)
+    return b"".join([*parts, text[done:]]), cuts
+
+
+def place_before_cuts(start: int, end: int, cuts: list[tuple[int, int]]) -> tuple[int, int]:
+    """A span of the shortened text as a span of the whole text."""
+    return start + sum(n for at, n in cuts if at <= start), end + sum(n for at, n in cuts if at < end)
+
+
 def _sliding(values: np.ndarray, pick: np.ufunc) -> np.ndarray:
     """The least or greatest of each ``REACH + 1`` neighbours."""
     width = 1
@@ -106,7 +154,7 @@ def _scan(rows: DataFrame, fields: str, emit: Callable[..., tuple], filter_bits)
         for part in text_slices(batches, "text"):
             found, sizes = [], []
             for text, tie in zip(part["text"].to_pylist(), part["tie"].to_pylist(), strict=True):
-                found.append(emit(text.encode(), tie, shared.value if shared else None))
+                found.append(emit(shorten(text.encode())[0], tie, shared.value if shared else None))
                 sizes.append(len(found[-1][0]))
             who = pa.array(np.repeat(np.arange(len(sizes)), sizes))
             made = [part[n].take(who) if n in ("id", "tie") else None for n in names]
@@ -214,7 +262,7 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                    most_contexts: int = MOST_CONTEXTS) -> DataFrame:
     """``id, tie, spans``: for documents with repeated strings, the byte spans (``start, end``) they cover.
 
-    ``tie`` is ``hash(text)``; spans may overlap.
+    ``tie`` is ``hash(text)``; spans may overlap, and lie in the text that ``shorten`` gives.
     """
     spark = docs.sparkSession
     rows = _rows(docs, id_col, text_col)
@@ -261,7 +309,8 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             sizes, merged, kept = [], [], []
             for text, found in zip(part["text"].to_pylist(), part["spans"].to_pylist(), strict=True):
                 data, runs = text.encode(), []
-                for start, end in sorted((s["start"], s["end"]) for s in found or ()):
+                cuts = shorten(data)[1] if found else []
+                for start, end in sorted(place_before_cuts(s["start"], s["end"], cuts) for s in found or ()):
                     if runs and start <= runs[-1]["end"]:
                         runs[-1]["end"] = max(end, runs[-1]["end"])
                     else:
