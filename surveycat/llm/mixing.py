@@ -18,12 +18,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from surveycat.llm.columns import drop_names
+from surveycat.llm.columns import drop_names, free_name
 from surveycat.session import checkpointed
 from surveycat.sources.sizing import bounded_broadcast
 
 WEIGHTS = (5, 2, 1)
 MOST_REPEATS = 3
+#: Draws are whole numbers below this.
+DRAWS = 1 << 12
 PLAN = ["size", "source_size", "target", "copies", "taken"]
 
 
@@ -59,14 +61,34 @@ def plan_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", so
     Columns of ``docs`` with these names are replaced.
     """
     words = F.regexp_count(F.col(text_col), F.lit(r"[^\x20\x09-\x0D]+"))
+    draw = F.pmod(F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col)), F.lit(DRAWS)).cast("int")
     sized = drop_names(docs, PLAN).withColumn("size", F.coalesce(words, F.lit(0)).cast("long"))
-    targets = checkpointed(source_targets(sized.select(F.col(source_col).alias("source"), "size"), weights, most))
-    targets = bounded_broadcast(targets.withColumnRenamed("source", "_source"))
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col)), 11) / float(1 << 53)
+    drawn = checkpointed(sized.select(F.col(source_col).alias("source"), draw.alias("draw"), "size")
+                         .groupBy("source", "draw").agg(F.sum("size").alias("size")))
+    name = free_name(sized, "rate")
+    rate = F.col(name)
+    rates = checkpointed(repetition_rates(drawn, seed, weights, most)).select(F.struct("*").alias(name))
+    rates = bounded_broadcast(rates, F.lit(64) + F.coalesce(F.length(rate["source"]), F.lit(0)))
+    return (sized.join(rates, F.col(source_col).eqNullSafe(rate["source"]), "left")
+            .withColumns({"source_size": rate["source_size"], "target": rate["target"], "copies": rate["whole"] + (draw < rate["drawn"]).cast("long")})
+            .withColumn("taken", F.col("copies") * F.col("size")).drop(name))
+
+
+def repetition_rates(drawn: DataFrame, seed: int = 7, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_REPEATS) -> DataFrame:
+    """How often each source is taken, from ``source, draw, size``: ``source, source_size, target, whole, drawn``.
+
+    All its documents are taken ``whole`` times, and those with a draw below ``drawn`` once more.
+    """
+    targets = checkpointed(source_targets(drawn.select("source", "size"), weights, most))
     rate = F.when(F.col("source_size") > 0, F.least(F.col("target") / F.col("source_size"), F.lit(float(most)))).otherwise(0.0)
-    copies = F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")
-    return (sized.join(targets, F.col(source_col).eqNullSafe(F.col("_source")), "left").drop("_source")
-            .withColumn("copies", copies).withColumn("taken", F.col("copies") * F.col("size")))
+    parts = drawn.withColumnRenamed("source", "_of").join(
+        bounded_broadcast(targets.withColumn("whole", F.floor(rate))), F.col("_of").eqNullSafe(F.col("source")))
+    in_order = Window.partitionBy("source").orderBy("draw").rowsBetween(Window.unboundedPreceding, -1)
+    missing = F.col("target") - F.col("whole") * F.col("source_size") - F.coalesce(F.sum("size").over(in_order), F.lit(0))
+    chance = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "source"), 11) / float(1 << 53)
+    taken = (F.col("missing") > 0) & (F.col("missing") > chance * F.col("size"))
+    return (parts.withColumn("missing", missing).groupBy("source", "source_size", "target", "whole")
+            .agg(F.max(F.when(taken, F.col("draw") + 1).otherwise(0)).alias("drawn")))
 
 
 def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
