@@ -25,7 +25,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from surveycat.llm.columns import drop_names
+from surveycat.llm.columns import drop_names, free_name
 
 START, STOP = "<|im_start|>", "<|im_end|>"
 _CONTROL = r"(?=\||/?s>|</?SYS>>|/?INST\])"
@@ -118,9 +118,10 @@ def format_turns(rows: DataFrame, turns_col: str = "turns") -> DataFrame:
                         F.when(turn["learn"], F.concat(state["spans"], span)).otherwise(state["spans"]).alias("spans"))
 
     first = F.expr("struct(0 AS at, CAST(array() AS array<struct<start:int,end:int>>) AS spans)")
-    return (rows.withColumn("_safe", safe)
-            .withColumn("formatted", F.array_join(F.transform("_safe", lambda t: F.concat(t["head"], t["body"], F.lit(tail))), ""))
-            .withColumn("loss_spans", F.aggregate("_safe", first, step)["spans"]).drop("_safe"))
+    parts = free_name(rows, "parts")
+    return (rows.withColumn(parts, safe)
+            .withColumn("formatted", F.array_join(F.transform(parts, lambda t: F.concat(t["head"], t["body"], F.lit(tail))), ""))
+            .withColumn("loss_spans", F.aggregate(parts, first, step)["spans"]).drop(parts))
 
 
 def read_turns(formatted: Column) -> Column:

@@ -13,6 +13,7 @@ choice of parts.  Those that agree in so many bits are compared bit-sliced: bit
 b of all of them lies in one long integer, a shifted copy of it lines each up
 with its k-th successor, and carry-save counters add up thousands of distances
 at once.  A task sends on only the links that join its groups, never all pairs.
+A group of more than ``GROUP`` is dealt to several tasks, so that any two of it meet in one.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from surveycat.llm.columns import add_text_columns, map_arrow
+from surveycat.llm.columns import add_text_columns, free_name, map_arrow
 from surveycat.operators.graph import connected_components
 from surveycat.session import checkpointed
 
@@ -36,6 +37,8 @@ BLOCKS = 6
 SEED = 42
 #: Fingerprints compared at once; a comparison stops when all of these are too far apart.
 RUN = 4096
+#: Larger groups of fingerprints are compared by several tasks.
+GROUP = 4096
 
 
 def fingerprint(text: str, shingle: int = SHINGLE) -> int:
@@ -65,6 +68,7 @@ def add_fingerprint(docs: DataFrame, text_col: str = "text", shingle: int = SHIN
 def close_pairs(prints: np.ndarray, group: np.ndarray, distance: int = DISTANCE) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Places of the pairs within ``distance`` bits among fingerprints of one group; rows are sorted by group."""
     place = np.arange(len(prints))
+    planes = bit_planes(prints)
     step = 1
     while len(place) > step:
         same = group[place[:-step]] == group[place[step:]]
@@ -73,19 +77,24 @@ def close_pairs(prints: np.ndarray, group: np.ndarray, distance: int = DISTANCE)
             place = place[sizes[group[place]] > step]
             if len(place) <= step:
                 return
+            planes = bit_planes(prints[place])
             same = group[place[:-step]] == group[place[step:]]
         for start in range(0, len(same), RUN):
             if same[start:start + RUN].any():
                 rows = place[start:start + RUN + step]
-                near = _near(prints[rows], step, same[start:start + RUN], distance)
+                near = _near(planes[:, start // 8:(start + RUN + step) // 8 + 1], step, same[start:start + RUN], distance)
                 yield rows[near], rows[near + step]
         step += 1
 
 
-def _near(prints: np.ndarray, step: int, same: np.ndarray, distance: int) -> np.ndarray:
+def bit_planes(prints: np.ndarray) -> np.ndarray:
+    """Row k holds bit k of all fingerprints, eight to a byte."""
+    bits = np.unpackbits(prints.astype("<u8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
+    return np.ascontiguousarray(np.packbits(bits, axis=0, bitorder="little").T)
+
+
+def _near(planes: np.ndarray, step: int, same: np.ndarray, distance: int) -> np.ndarray:
     """The rows that are within ``distance`` bits of the row ``step`` further on, where ``same`` holds."""
-    planes = np.packbits(np.unpackbits(prints.astype("<u8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little"),
-                         axis=0, bitorder="little").T
     width = distance.bit_length()
     alive = int.from_bytes(np.packbits(same, bitorder="little").tobytes(), "little")
     # The counters start so high that they overflow just beyond the distance.
@@ -133,27 +142,37 @@ def link_fingerprints(prints: DataFrame, distance: int = DISTANCE, blocks: int =
         mask = sum((1 << edges[k + 1]) - (1 << edges[k]) for k in chosen)
         masks.append(F.lit(mask - (mask >> 63 << 64)))
     met = (prints.select("fingerprint", F.posexplode(F.array(*masks)).alias("choice", "mask"))
-           .select("choice", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("part"), "fingerprint")
-           .repartition("choice", "part").sortWithinPartitions("choice", "part"))
+           .select("choice", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("part"), "fingerprint"))
+    met = _dealt(met).repartition("choice", "part", "cell").sortWithinPartitions("choice", "part", "cell")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept = np.empty((3, 0), np.int64)
+        kept = np.empty((4, 0), np.int64)
         for batch in batches:
             rows = np.concatenate([kept, np.stack([c.to_numpy(zero_copy_only=False).astype(np.int64) for c in batch.columns])], axis=1)
-            change = np.flatnonzero((rows[:2, 1:] != rows[:2, :-1]).any(axis=0)) + 1
+            change = np.flatnonzero((rows[:3, 1:] != rows[:3, :-1]).any(axis=0)) + 1
             last = change[-1] if len(change) else 0
             kept = rows[:, last:]  # its group may go on in the next batch
             yield links(rows[:, :last])
         yield links(kept)
 
     def links(rows: np.ndarray) -> pa.RecordBatch:
-        group = np.concatenate([[0], np.cumsum((rows[:2, 1:] != rows[:2, :-1]).any(axis=0))])[:rows.shape[1]]
-        found = _joining(rows[2].view(np.uint64), group, distance).view(np.int64)
+        group = np.concatenate([[0], np.cumsum((rows[:3, 1:] != rows[:3, :-1]).any(axis=0))])[:rows.shape[1]]
+        found = _joining(rows[3].view(np.uint64), group, distance).view(np.int64)
         return pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], names=["src", "dst"])
 
     return map_arrow(met, run, "src long, dst long").distinct()
 
 
+def _dealt(met: DataFrame, largest: int = GROUP) -> DataFrame:
+    """``met`` with ``cell``: large groups are cut into heaps, and each pair of heaps is a cell to compare on its own."""
+    heaps = (met.groupBy("choice", "part").agg(F.count("*").alias("size")).filter(F.col("size") > largest)
+             .select("choice", "part", F.ceil(F.col("size") / largest).cast("int").alias("heaps")))
+    own = F.pmod(F.xxhash64("fingerprint"), F.col("heaps")).cast("int")
+    cells = F.transform(F.sequence(F.lit(0), F.col("heaps") - 1), lambda other: F.greatest(own, other) * F.col("heaps") + F.least(own, other))
+    cell = F.explode(F.when(F.col("heaps").isNull(), F.array(F.lit(0))).otherwise(cells))
+    return met.join(heaps, ["choice", "part"], "left").select("choice", "part", cell.alias("cell"), "fingerprint")
+
+
 def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 shingle: int = SHINGLE, distance: int = DISTANCE) -> DataFrame:
     """One row per document: its id, ``fingerprint long`` and ``component_id``.
@@ -179,5 +198,6 @@ def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     Of a group without any id all rows stay, and so do all rows that share the smallest id.
     """
     groups = near_groups(docs, id_col, text_col, shingle, distance)
-    gone = groups.filter(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("_gone")).distinct()
-    return docs.join(gone, F.col(id_col) == F.col("_gone"), "left_anti")
+    other = free_name(docs, "gone")
+    gone = groups.filter(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias(other)).distinct()
+    return docs.join(gone, F.col(id_col) == F.col(other), "left_anti")

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from surveycat.llm.columns import drop_names
+from surveycat.llm.columns import drop_names, free_name
 
 
 def url_keys(url: Column) -> Column:
@@ -53,14 +53,15 @@ def check_captures(captures: DataFrame, changes: DataFrame, url_col: str = "url"
     A capture without URL or time is on no list.  Columns with the new names
     are replaced.
     """
-    asked = (captures.select(F.col(url_col).alias("_url"), F.col(time_col).alias("_time"))
-             .filter("_url IS NOT NULL AND _time IS NOT NULL").distinct())
-    wanted = asked.select("_url", "_time", F.explode(url_keys(F.col("_url"))).alias("entry"))
+    asked = (captures.select(F.col(url_col).alias("url"), F.col(time_col).alias("time"))
+             .filter("url IS NOT NULL AND time IS NOT NULL").distinct())
     entries = valid_intervals(changes)
-    active = (F.col("_time") >= F.col("valid_from")) & (F.col("valid_to").isNull() | (F.col("_time") < F.col("valid_to")))
+    wanted = asked.select("url", "time", F.explode(url_keys(F.col("url"))).alias("entry"))
+    active = (F.col("time") >= F.col("valid_from")) & (F.col("valid_to").isNull() | (F.col("time") < F.col("valid_to")))
     hits = (wanted.alias("w").join(entries.alias("e"), (F.col("w.entry") == F.col("e.entry")) & active)
-            .groupBy("_url", "_time").agg(F.sort_array(F.collect_set(F.struct("e.list", "e.entry"))).alias("listed")))
+            .groupBy("url", "time").agg(F.sort_array(F.collect_set(F.struct("e.list", "e.entry"))).alias("listed")))
     nothing = F.array().cast("array<struct<list:string,entry:string>>")
-    return (drop_names(captures, ["listed", "blocked"])
-            .join(hits, (F.col(url_col) == F.col("_url")) & (F.col(time_col) == F.col("_time")), "left").drop("_url", "_time")
-            .withColumn("listed", F.coalesce("listed", nothing)).withColumn("blocked", F.size("listed") > 0))
+    rest = drop_names(captures, ["listed", "blocked"])
+    url, time = free_name(rest, "asked_url"), free_name(rest, "asked_time")
+    return (rest.join(hits.withColumnsRenamed({"url": url, "time": time}), (F.col(url_col) == F.col(url)) & (F.col(time_col) == F.col(time)), "left")
+            .drop(url, time).withColumn("listed", F.coalesce("listed", nothing)).withColumn("blocked", F.size("listed") > 0))

@@ -6,6 +6,7 @@ import hashlib
 import json
 import os
 import re
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -62,10 +63,33 @@ def test_token_files(spark, docs, empty, tmp_path):
     got = token_files.read_token_files(spark, str(tmp_path / "t")).orderBy("start").collect()
     assert [r["doc_id"] for r in got] == [1, 2, 4, 5, 6, 6, 7, 8, 9, 9, None]
     assert [r["start"] for r in got] == np.cumsum([0, *(r["n_tokens"] for r in got[:-1])]).tolist()
+    from tokenizers import Tokenizer
+
+    library = Tokenizer.from_file(word_model())
+    texts = defaultdict(list)
+    for doc_id, text, *_ in docs.collect():
+        ids = np.array([*library.encode(text or "", add_special_tokens=False).ids, 1], "<u4")
+        texts[doc_id].append((len(ids), zlib.crc32(ids.tobytes())))
+    for r in got:
+        assert (r["n_tokens"], r["ids_crc32"]) in texts[r["doc_id"]]
     token_files.write_token_files(empty, str(tmp_path / "e"), word_model())
     assert token_files.read_token_files(spark, str(tmp_path / "e")).count() == 0
 
 
+def test_marks_after_words_change_no_ids(spark, tmp_path):
+    from tokenizers import Tokenizer
+
+    library = Tokenizer.from_file(word_model())
+    rng = np.random.default_rng(2)
+    signs = [*"aZé'.,;:!?#*$%&)]|<>- \n5", "'s", "<|endoftext|>", "K", "\u0130", "\u0301", "word", "don't."]
+    texts = ["".join(rng.choice(signs, 30)) for _ in range(2000)]
+    path = str(tmp_path / "marks")
+    token_files.write_token_files(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), path, word_model())
+    for r in token_files.read_token_files(spark, path).collect():
+        ids = np.array([*library.encode(texts[r["doc_id"]], add_special_tokens=False).ids, 1], "<u4")
+        assert r["ids_crc32"] == zlib.crc32(ids.tobytes()), texts[r["doc_id"]]
+
+
 def test_tokens_are_addressable():
     ids = np.random.default_rng(3).choice([5, 255, 256, 49407, 70000, 2**31], 3000).astype(np.uint32)
     file = token_files.TokenFile(token_files.pack(1, 2, [7, None], [ids[:1000], ids[1000:]]) + b"\n")
@@ -119,6 +143,44 @@ def test_repeated_strings(docs, rows, most_contexts):
     assert Counter((r["doc_id"], r["n_bytes"], bytes(r["kept"])) for r in got) == want
 
 
+PERIODIC = ["-" * 3000, "x" + "-" * 199, "y" + "-" * 205 + "z", "ab" * 700 + "end", "start" + "ba" * 150, "-" * 150 + "ab" * 400 + "-" * 400,
+            LONG[:100] + "0123456789" * 60 + LONG[100:200], "0123456789" * 30 + "?", "é" * 500, "q" * 201, "w" * 200, "|" + "=" * 900 + "|" + "=" * 901 + "|"]
+
+
+def strings_of(text):
+    return Counter(text[i:i + repeated_spans.LENGTH] for i in range(len(text) - repeated_spans.LENGTH + 1))
+
+
+@pytest.mark.parametrize("text", PERIODIC)
+def test_shortened_texts_have_the_same_strings(text):
+    whole = text.encode()
+    short, cuts = repeated_spans.shorten(whole)
+    a, b = strings_of(whole), strings_of(short)
+    assert a.keys() == b.keys() and all((a[s] > 1) == (b[s] > 1) for s in a) and len(short) < 1200
+    assert len(short) + sum(n for _, n in cuts) == len(whole)
+    for at in range(len(short)):
+        start, end = repeated_spans.place_before_cuts(at, at + 1, cuts)
+        assert whole[start] == whole[end - 1] == short[at]
+
+
+def test_periodic_texts(spark):
+    texts = [t.encode() for t in PERIODIC]
+    seen = sum((strings_of(t) for t in texts), Counter())
+    got = {r["doc_id"]: bytes(r["kept"]) for r in repeated_spans.remove_repeated(
+        spark.createDataFrame(list(enumerate(PERIODIC)), "doc_id long, text string")).collect()}
+    for k, text in enumerate(texts):
+        gone = {j for i in range(len(text) - repeated_spans.LENGTH + 1) if seen[text[i:i + repeated_spans.LENGTH]] > 1
+                for j in range(i, i + repeated_spans.LENGTH)}
+        assert got[k] == bytes(b for i, b in enumerate(text) if i not in gone), PERIODIC[k][:20]
+
+
+def test_very_long_uniform_texts(spark, tmp_path):
+    path, length = str(tmp_path / "long"), (F.col("id") * 0 + 20_000_000).cast("int")  # a constant would become part of the plan
+    spark.range(2).select(F.col("id").alias("doc_id"), F.concat(F.lit("start"), F.repeat(F.lit("-"), length)).alias("text")).write.parquet(path)
+    got = repeated_spans.remove_repeated(spark.read.parquet(path)).select("n_bytes", F.length("kept").alias("left")).collect()
+    assert [tuple(r) for r in got] == [(20_000_005, 0)] * 2
+
+
 def test_deep_shallow_sort():
     rng = np.random.default_rng(5)
     stems = [bytes(rng.integers(97, 99, 60).tolist()) for _ in range(4)]
@@ -172,6 +234,49 @@ def test_bit_sliced_pairs(distance):
                    if group[i] == group[j] and int(prints[i] ^ prints[j]).bit_count() <= distance}
 
 
+def test_large_groups_are_dealt_to_tasks(spark):
+    """Fingerprints of one large group, chained in steps of one bit, and some far from all."""
+    rng = np.random.default_rng(11)
+    low = rng.choice(1 << 16, 9000, replace=False).astype(np.int64)
+    prints = spark.createDataFrame([(int(p),) for p in [*low, *(rng.integers(1 << 40, 1 << 62, 50))]], "fingerprint long")
+    met = prints.selectExpr("0 AS choice", "0L AS part", "fingerprint")
+    dealt = simhash._dealt(met, 1000).groupBy("cell").agg(F.collect_list("fingerprint").alias("some")).collect()
+    assert len(dealt) == 55 and max(len(r["some"]) for r in dealt) < 2500
+    cells = defaultdict(set)
+    for r in dealt:
+        for p in r["some"]:
+            cells[p].add(r["cell"])
+    assert all(cells[int(a)] & cells[int(b)] for a, b in rng.choice(low, (500, 2)))
+    links = simhash.link_fingerprints(prints, 1).collect()
+    root = {int(p): int(p) for p in low}
+
+    def find(p):
+        while root[p] != p:
+            p = root[p]
+        return p
+
+    for a, b in links:
+        assert (a ^ b).bit_count() == 1
+        root[find(a)] = find(b)
+    known = set(root)
+    for p in list(root):
+        for k in range(16):
+            if p ^ 1 << k in known:
+                assert find(p) == find(p ^ 1 << k)
+
+
+def test_columns_may_have_any_name(spark):
+    names = ["gone", "rate", "asked_url", "asked_time", "parts", "url", "time", "_whole"]
+    docs = spark.createDataFrame([(1, "a b c", "s"), (2, "a b c", "s"), (3, None, None)], "doc_id long, text string, source string").select(
+        "*", *[F.lit("mine").alias(n) for n in names], F.current_timestamp().alias("fetched_at"))
+    assert simhash.keep_one_of_each(docs).count() == 2 and simhash.keep_one_of_each(docs).columns == docs.columns
+    assert mixing.mix(docs).columns == docs.columns and {r["rate"] for r in mixing.plan_mix(docs).collect()} == {"mine"}
+    changes = spark.createDataFrame([], "list string, entry string, action string, changed_at timestamp")
+    assert url_lists.check_captures(docs, changes).columns == [*docs.columns, "listed", "blocked"]
+    turns = docs.withColumn("turns", F.expr("array(struct('user' AS role, text AS text))"))
+    assert {r["parts"] for r in chat.format_turns(turns).collect()} == {"mine"}
+
+
 def test_source_mix(spark, docs, empty):
     sizes = spark.createDataFrame([("a", 10), ("b", 1000), ("c", 500), (None, 90)], "source string, size long")
     target = {r["source"]: r["target"] for r in mixing.source_targets(sizes).collect()}
@@ -184,6 +289,17 @@ def test_source_mix(spark, docs, empty):
     assert mixing.mix(empty).count() == 0
 
 
+def test_sources_meet_their_targets(spark):
+    rng = np.random.default_rng(9)
+    rows = [(i, "w " * int(rng.pareto(1) * 20), f"s{i % 7}" if i % 70 else "rare") for i in range(1500)] + [(9999, "only one", "single")]
+    plan = mixing.plan_mix(spark.createDataFrame(rows, "doc_id long, text string, source string")).groupBy("source").agg(
+        F.sum("taken").alias("taken"), F.max("target").alias("target"), F.max("size").alias("largest"), F.sum("size").alias("size"), F.max("source_size").alias("stated"))
+    got = plan.collect()
+    assert len(got) == 9
+    for r in got:  # two documents share a draw now and then
+        assert abs(r["taken"] - r["target"]) <= 2 * r["largest"] and r["size"] == r["stated"], r
+
+
 def test_quality_on_held_out_documents(spark, sf01):
     docs, labels = (spark.read.parquet(os.path.join(sf01, f"{n}.parquet")) for n in ("documents", "labels"))
     trees = quality.fit_quality(docs, labels.filter("doc_id % 2 = 0"))
