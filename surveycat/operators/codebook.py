@@ -29,6 +29,11 @@ def offered_options(items: DataFrame, language: str = "en") -> DataFrame:
     return each.select("cycle", "variable", plain_code(F.col("option.code")).alias("code"), F.col("option.text").alias("label")).distinct()
 
 
+def answer_labels(options: DataFrame) -> DataFrame:
+    """The text of each answer: ``cycle, upper_name, code, label``; the first in binary order of several."""
+    return options.groupBy("cycle", F.col("variable").alias("upper_name"), "code").agg(F.min("label").alias("label"))
+
+
 def codebook(parsed: DataFrame, headers: DataFrame, options: DataFrame) -> DataFrame:
     """How often each option was recorded, and recorded values that no option explains (null label).
 

@@ -6,9 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from surveycat.columns import CYCLE_1, CYCLE_2
+from surveycat.operators.codebook import answer_labels, plain_code
+from surveycat.operators.crosswalk import trend_groups
+from surveycat.operators.microdata import header_columns
 from surveycat.operators.similar import similar_sets, words
 from surveycat.session import checkpointed
 from surveycat.sources.respondent import ID_COLUMNS, respondent_cells
+from surveycat.sources.sizing import bounded_broadcast
 
 LEAST_SIMILARITY = 0.8
 NUMBER = r"^-?[0-9]+(\.[0-9]+)?\z"
@@ -66,3 +70,31 @@ def trend_comparison(parsed: DataFrame, crosswalk: DataFrame) -> DataFrame:
     return (first.join(pairs, "var_c1")
             .join(second, (pairs["var_c2"] == second["var_c2"]) & F.col("country_1").eqNullSafe(F.col("country_2")))
             .select("var_c1", second["var_c2"], F.col("country_1").alias("country"), "n_c1", "mean_c1", "n_c2", "mean_c2"))
+
+
+def common_names(headers: DataFrame, crosswalk: DataFrame) -> DataFrame:
+    """Columns of respondent files that exist in both cycles: ``cycle, variable, common_name``.
+
+    Names that the crosswalk links, ignoring case and over any number of links, have the smallest
+    of them in common.  Other names have their upper-case form.
+    """
+    families = trend_groups(crosswalk).select(F.col("variable").alias("upper_name"), "group_id")
+    columns = header_columns(headers).filter(~F.col("column_name").isin(*ID_COLUMNS)).select("cycle", F.col("column_name").alias("variable")).distinct()
+    named = checkpointed(columns.withColumn("upper_name", F.upper("variable")).join(families, "upper_name", "left")
+                         .select("cycle", "variable", F.coalesce("group_id", "upper_name").alias("common_name")))
+    both = named.groupBy("common_name").agg(F.countDistinct("cycle").alias("cycles")).filter("cycles = 2")
+    return named.join(both, "common_name", "left_semi").select("cycle", "variable", "common_name")
+
+
+def harmonized_microdata(parsed: DataFrame, headers: DataFrame, crosswalk: DataFrame, options: DataFrame) -> DataFrame:
+    """Both cycles' answers under common names, with their texts; one row per filled cell.
+
+    Covers the columns of ``common_names``.  ``options`` (``codebook.offered_options``) gives the texts; values that no
+    option explains have none.  Codes are not recoded between cycles.
+    """
+    names = bounded_broadcast(checkpointed(common_names(headers, crosswalk)))
+    labels = bounded_broadcast(checkpointed(answer_labels(options)))
+    cells = (respondent_cells(parsed).join(names, ["cycle", "variable"])
+             .withColumns({"upper_name": F.upper("variable"), "code": plain_code(F.col("value"))}))
+    return cells.join(labels, ["cycle", "upper_name", "code"], "left").select(
+        F.col("cycle").cast("int"), "file_name", "line_no", "country", "common_name", "variable", "value", "label")
