@@ -8,6 +8,7 @@ from statistics import fmean, variance
 
 import pytest
 
+from surveycat.operators.interviews import near_identical_interviews
 from surveycat.operators.skills import skills_by_answer
 from surveycat.operators.microdata import respondent_headers
 from surveycat.plans import catalog, countries, microdata
@@ -103,3 +104,13 @@ def test_skills_by_answer(spark):
     cells = [dict(zip(header, row.split(","), strict=False)) for row in rows]
     made = [(1, "a1.csv", i, int(c["CNTRYID"] or 0) or None, {k: v for k, v in c.items() if v}) for i, c in enumerate(cells)]
     assert {tuple(r)[:5]: tuple(r)[5:] for r in got} == averages(made, known) and len(got) > 5
+
+
+@pytest.mark.parametrize("text", [[], [("a1.csv", 1, "CNTRYID,SEQID,Q1"), ("a1.csv", 2, "276,1,1")], [("a1.csv", 1, "CNTRYID,PVLIT1,Q1")]])
+def test_no_scores(spark, text):
+    """No files, a file without score columns, and one without respondents."""
+    lines = spark.createDataFrame(text, "file_name string, line_no long, line string")
+    options = spark.createDataFrame([(1, "Q1", "1", "text")], "cycle int, variable string, code string, label string")
+    got = skills_by_answer(parse_respondent_lines(lines), respondent_headers(lines), options)
+    assert got.collect() == [] and got.columns[:5] == ["cycle", "country", "variable", "code", "skill"]
+    assert near_identical_interviews(parse_respondent_lines(lines)).collect() == []
