@@ -33,25 +33,54 @@ def with_current_snapshot(requests: DataFrame, snapshots: DataFrame) -> DataFram
     return requests.join(held, current, "left").drop("saved_at", "until", "day")
 
 
+def name_changes(snapshots: DataFrame) -> DataFrame:
+    """Where names come and go: ``variable, available_only, snapshot_id, change``.
+
+    Snapshots are taken by id; ``change`` is 1 for the first snapshot of a run that shows the name and -1
+    for the first one after it, so a snapshot shows a name if the changes up to it add up to 1.
+    """
+    builds = Window.orderBy("snapshot_id")  # one row per build
+    numbered = checkpointed(snapshots.select("snapshot_id").distinct().withColumn("build", F.row_number().over(builds)))
+    shown = (snapshots.join(F.broadcast(numbered), "snapshot_id").groupBy("variable")
+             .agg(F.collect_set("build").alias("all"), F.collect_set(F.when(sr.available_ok(), F.col("build"))).alias("available")))
+    runs = shown.select("variable", F.inline(F.array(F.struct(F.lit(False).alias("available_only"), F.col("all").alias("builds")),
+                                                     F.struct(F.lit(True).alias("available_only"), F.col("available").alias("builds")))))
+    after = F.transform("builds", lambda b: b + 1)
+    moves = F.concat(F.transform(F.array_except("builds", after), lambda b: F.struct(b.alias("build"), F.lit(1).alias("change"))),
+                     F.transform(F.array_except(after, "builds"), lambda b: F.struct(b.alias("build"), F.lit(-1).alias("change"))))
+    # What follows the last snapshot has no number and goes.
+    return runs.select("variable", "available_only", F.inline(moves)).join(F.broadcast(numbered), "build").drop("build")
+
+
 def new_hits_since_search(log: DataFrame, catalog: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Per valid request: variables it finds today (``hits``), and those its catalog couldn't show (``new_hits``).
 
     A snapshot shows a name that one of its rows has; with the availability switch on, one of
     these rows must hold data.  Requests before the first snapshot have null ``new_hits``.
+
+    Searches meet only the changes between snapshots, whose running total says how many of
+    a search's names each snapshot shows.
     """
     positioned = sr.with_display_positions(catalog)
     requests = sr.normalize_requests(sr.dedupe_requests(log)).select("request_id", "requested_at", *sr.PARAMS)
     dated = checkpointed(with_current_snapshot(requests, snapshots).drop("requested_at"))
-    searches = checkpointed(sr.resolve_requests(dated.select(*sr.PARAMS).distinct(), positioned).filter("valid"))
-    names = (searches.select(*sr.PARAMS, F.explode("rows").alias("cat_pos"))
-             .join(positioned.select("cat_pos", "variable"), "cat_pos").drop("cat_pos").distinct())
-    hits = names.groupBy(*sr.PARAMS).agg(F.count("*").alias("hits"))
-    shown = snapshots.groupBy("snapshot_id", "variable").agg(F.max(sr.available_ok()).alias("available"))
-    # Each search is compared once with each snapshot it was made on, however often it was made.
-    known = (dated.select("snapshot_id", *sr.PARAMS).distinct().join(names, sr.PARAMS).join(shown, ["snapshot_id", "variable"])
-             .filter("available OR NOT available_only").groupBy("snapshot_id", *sr.PARAMS).agg(F.count("*").alias("known")))
+    searches = checkpointed(sr.resolve_requests(dated.select(*sr.PARAMS).distinct(), positioned).filter("valid")
+                            .withColumn("search", F.monotonically_increasing_id()))
+    finding = checkpointed(searches.select("search", "available_only", F.explode("rows").alias("cat_pos"))
+                           .join(positioned.select("cat_pos", "variable"), "cat_pos")
+                           .groupBy("variable", "available_only").agg(F.collect_set("search").alias("searches")))
+    hits = finding.select(F.explode("searches").alias("search")).groupBy("search").agg(F.count("*").alias("hits"))
+    # Stored snapshots are far larger than their files, so neither side is sent whole to every task.
+    changes = (finding.hint("merge").join(name_changes(snapshots), ["variable", "available_only"])
+               .select(F.explode("searches").alias("search"), "snapshot_id", "change")
+               .groupBy("search", "snapshot_id").agg(F.sum("change").alias("change")))
+    made = dated.join(searches.select("search", *sr.PARAMS), sr.PARAMS).select("request_id", "search", "snapshot_id")
+    asked = made.filter("snapshot_id IS NOT NULL").select("search", "snapshot_id", F.lit(0).cast("long").alias("change")).distinct()
+    so_far = Window.partitionBy("search").orderBy("snapshot_id")  # at most one row per build
+    known = (changes.unionByName(asked).groupBy("search", "snapshot_id").agg(F.sum("change").alias("change"))
+             .select("search", "snapshot_id", F.sum("change").over(so_far).alias("known")))
     found = F.coalesce("hits", F.lit(0))
-    return (dated.join(searches.select(*sr.PARAMS), sr.PARAMS).join(hits, sr.PARAMS, "left").join(known, ["snapshot_id", *sr.PARAMS], "left")
+    return (made.join(hits, "search", "left").join(known, ["search", "snapshot_id"], "left")
             .select("request_id", "snapshot_id", found.alias("hits"),
                     F.when(F.col("snapshot_id").isNotNull(), found - F.coalesce("known", F.lit(0))).alias("new_hits")))
 

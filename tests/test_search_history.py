@@ -53,6 +53,16 @@ def test_snapshots_hold_until_the_next(spark):
     assert [r["snapshot_id"] for r in before] == [None]
 
 
+def test_snapshots_without_changes_add_nothing(spark):
+    """Made-up snapshots: a name in all of them, one that goes and returns, and one that holds data for a while."""
+    rows = [(s, "A", "YES") for s in range(1, 61)] + [(s, "B", "NO") for s in range(1, 61) if not 20 <= s < 30]
+    rows += [(s, "C", "YES" if 5 <= s < 9 else None) for s in range(1, 61) for _ in range(2)]
+    snapshots = spark.createDataFrame(rows, "snapshot_id long, variable string, none string")
+    got = sorted(tuple(r) for r in history.name_changes(snapshots).select("variable", "available_only", "snapshot_id", "change").collect())
+    assert got == [("A", False, 1, 1), ("A", True, 1, 1), ("B", False, 1, 1), ("B", False, 20, -1), ("B", False, 30, 1),
+                   ("C", False, 1, 1), ("C", True, 5, 1), ("C", True, 9, -1)]
+
+
 def test_search_suggestions(spark, folder):
     # Misspelled terms made up for this test, next to the logged ones.
     typos = ["educaton", "Skils", "WRITNG", "hwo oftn", "xq", "[", "abcdefgh", "colleages?"]
