@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 from pyspark.sql import functions as F
 
 from surveycat.functions.text import (
@@ -101,3 +103,16 @@ def test_repeated_name_keeps_last_item(spark):
     docs = spark.createDataFrame([(1, html)], "doc_id long, html string")
     rows = extract_items_by_class(docs).collect()
     assert [(r["question_text"], r["item_pos"]) for r in rows] == [("two", 2)]
+
+
+def test_large_documents_need_little_memory():
+    """A made-up document of many items: what is read of an item is small, and the rest is forgotten with it."""
+    row = '<tr><td class="label_answer">1</td><td><span><b></b><i></i></span>Yes</td></tr>'
+    item = '<div class="itemGroup"><p class="questionCode">A</p><table class="responseTable">' + row * 20 + "</table></div>"
+    html = "<div>" + item * 1000 + "</div>"
+    tracemalloc.start()
+    try:
+        items = extract_items(html, LAYOUT_BY_CLASS)
+        assert len(list(items)) == 1000 and tracemalloc.get_traced_memory()[1] < 5 * len(html)
+    finally:
+        tracemalloc.stop()
