@@ -11,10 +11,12 @@ batch id; a replayed batch overwrites its own folders.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from surveycat.operators.microdata import stack_microdata
+from surveycat.operators.microdata import respondent_headers, stack_microdata
 from surveycat.session import stream_dir, table_path
-from surveycat.sources.respondent import parse_respondent_lines
+from surveycat.sources.respondent import DEFAULT_CYCLES, parse_respondent_lines
+from surveycat.sources.sizing import bounded_broadcast
 from surveycat.streaming.common import FILES_PER_BATCH, batch_path, parquet_stream, run_to_end
 
 CELL_COLUMNS = ["cycle", "file_name", "line_no", "variable", "value"]
@@ -37,13 +39,17 @@ def start_ingest(spark: SparkSession, source: str, out_dir: str, checkpoint_dir:
             known = known.unionByName(session.read.schema(batch.schema).parquet(batch_path(headers_dir, batch_id - 1)))
         known.dropDuplicates(["file_name"]).write.mode("overwrite").parquet(batch_path(headers_dir, batch_id))
         headers = session.read.schema(batch.schema).parquet(batch_path(headers_dir, batch_id))
-        named = headers.select("file_name")
+        # There is one header a file, so lines stay where they are unless files are very many.
+        named = bounded_broadcast(headers.select("file_name"))
         data = batch.filter("line_no > 1")
         data.join(named, "file_name", "left_anti").select(batch.columns).write.mode("overwrite").parquet(
             batch_path(waiting_dir, batch_id))
-        ready = data.join(named, "file_name", "left_semi").select(batch.columns).unionByName(headers)
-        cells = stack_microdata(parse_respondent_lines(ready))
-        cells.write.mode("overwrite").partitionBy("cycle").parquet(batch_path(out_dir, batch_id))
+        # Only lines whose header is known are parsed.
+        cells = stack_microdata(parse_respondent_lines(data, headers=respondent_headers(headers)))
+        # One write a cycle: a single one would sort all cells by cycle first, on disk.
+        for spec in DEFAULT_CYCLES:
+            (cells.filter(F.col("cycle") == spec.cycle).drop("cycle").write.mode("overwrite")
+             .parquet(f"{batch_path(out_dir, batch_id)}/cycle={spec.cycle}"))
 
     return lines.writeStream.foreachBatch(ingest).option("checkpointLocation", checkpoint_dir).start()
 
