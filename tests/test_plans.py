@@ -50,6 +50,13 @@ def test_respondent_scan_prunes_and_pushes(spark, sf001):
     assert "BroadcastHashJoin" in text
 
 
+def test_country_is_looked_up_few_times_per_line(spark, sf001):
+    """Each mention of the header in the plan is a search through its names, for every line."""
+    lines = spark.read.parquet(os.path.join(sf001, "response_lines.parquet"))
+    text = plan_text(parse_respondent_lines(lines).select("country"))
+    assert 0 < text.count("CNTRYID") <= 12
+
+
 def test_results_ignore_input_order(spark, sf01):
     cat = spark.read.parquet(os.path.join(sf01, "var_catalog.parquet"))
     shuffled = cat.repartition(7, F.rand(11)).sortWithinPartitions(F.rand(3))
