@@ -116,3 +116,11 @@ def test_large_documents_need_little_memory():
         assert len(list(items)) == 1000 and tracemalloc.get_traced_memory()[1] < 5 * len(html)
     finally:
         tracemalloc.stop()
+
+
+def test_nested_items_keep_to_their_own_contents():
+    """Made-up document: an item within another, tags left open, and a void tag between them."""
+    html = ('<div class="itemGroup" id="A"><p class="routing">one<br>two<div class="itemGroup" id="B"><span class="routing">three</span></div>'
+            '<span class="routing">four</span></div><div class="itemGroup" id="C"><span class="routing">five')
+    assert [(item[1], item[-1]) for item in extract_items(html, LAYOUT_BY_ID)] == [
+        ("A", ["onetwo", "three", "four"]), ("B", ["three"]), ("C", ["five"])]
