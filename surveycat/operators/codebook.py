@@ -14,7 +14,8 @@ from surveycat.sources.sizing import bounded_broadcast
 
 def plain_code(code: Column) -> Column:
     """A code without leading zeros if it has only digits: ``01`` is ``1``, ``00`` is ``0``."""
-    return F.when(code.rlike(r"^[0-9]+\z"), F.regexp_replace(code, "^0+(?=[0-9])", "")).otherwise(code)
+    # The first test is cheap and spares most cells the two expressions.
+    return F.when(code.startswith("0") & code.rlike(r"^[0-9]+\z"), F.regexp_replace(code, "^0+(?=[0-9])", "")).otherwise(code)
 
 
 def offered_options(items: DataFrame, language: str = "en") -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Window
 from surveycat.operators.codebook import plain_code
 from surveycat.operators.microdata import header_columns
 from surveycat.operators.trends import NUMBER
-from surveycat.session import checkpointed
+from surveycat.session import checkpointed, many_columns
 from surveycat.sources.respondent import ID_COLUMNS, cell_value
 from surveycat.sources.sizing import bounded_broadcast
 
@@ -86,7 +86,8 @@ def skills_by_answer(parsed: DataFrame, headers: DataFrame, options: DataFrame)
     found = [F.struct(F.lit(skill).alias("skill"), F.count(F.coalesce(*names)).alias("respondents"), F.array(*map(measured, names)).alias("columns"))
              for skill, names in skills.items()]
     answers = scored_answers(parsed, headers, options, [n for names in skills.values() for n in names])
-    grouped = answers.groupBy("cycle", "country", "variable", "code").agg(F.array(*found).alias("found"))
+    with many_columns(parsed.sparkSession):
+        grouped = checkpointed(answers.groupBy("cycle", "country", "variable", "code").agg(F.array(*found).alias("found")))
 
     def total(each) -> Column:
         return F.aggregate("used", F.lit(0.0), lambda so_far, c: so_far + each(c))

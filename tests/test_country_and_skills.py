@@ -8,6 +8,9 @@ from statistics import fmean, variance
 
 import pytest
 
+from pyspark.sql import functions as F
+
+from surveycat.operators.codebook import plain_code
 from surveycat.operators.interviews import near_identical_interviews
 from surveycat.operators.skills import skills_by_answer
 from surveycat.operators.microdata import respondent_headers
@@ -114,3 +117,9 @@ def test_no_scores(spark, text):
     got = skills_by_answer(parse_respondent_lines(lines), respondent_headers(lines), options)
     assert got.collect() == [] and got.columns[:5] == ["cycle", "country", "variable", "code", "skill"]
     assert near_identical_interviews(parse_respondent_lines(lines)).collect() == []
+
+
+def test_codes_lose_leading_zeros_only_if_they_are_numbers(spark):
+    codes = {"0": "0", "00": "0", "007": "7", "10": "10", "0a": "0a", "0.5": "0.5", "01\n": "01\n", "": "", "٠1": "٠1"}
+    rows = spark.createDataFrame([(c,) for c in codes], "code string").select("code", plain_code(F.col("code")).alias("plain")).collect()
+    assert {r["code"]: r["plain"] for r in rows} == codes
